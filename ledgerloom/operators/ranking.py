@@ -6,6 +6,11 @@ holding a third of all rows would run in a single task. Here the rows are range-
 and equal keys always land in the same partition. Each task ranks or sums locally; a small table
 of per-partition group totals then supplies, for each partition, the offset contributed by the
 earlier partitions of the same group.
+
+The partition a row lands in depends on range bounds sampled from the input, whose row order
+after a shuffle is not fixed; the split is therefore checkpointed (to the shared checkpoint
+folder) so that the local results and the offsets see the same partition of every row, also
+when a task is retried.
 """
 
 from __future__ import annotations
@@ -15,14 +20,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import checkpoint_root
+
 PID = "__pid"
 
 
 def _split(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
            partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
-              .withColumn(PID, F.spark_partition_id()))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    split = (df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+               .withColumn(PID, F.spark_partition_id()))
+    return split.checkpoint(eager=True)
 
 
 def _offsets(split: DataFrame, group_cols: Sequence[str], total: Column, name: str) -> DataFrame:

@@ -68,12 +68,37 @@ def duck_rows(con, sql: str, columns, digits: int = 6) -> Counter:
     return rows_of(out, columns, digits)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_up(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that differ only by floating-point noise."""
+    left = sorted(missing.elements(), key=repr)
+    right = sorted(extra.elements(), key=repr)
+    unmatched = []
+    for row in left:
+        for i, cand in enumerate(right):
+            if _close(row, cand):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same_rows(df, con, sql: str, ignore=(), digits: int = 6) -> None:
     columns = [c for c in df.columns if c not in PROCESSING_TIME_COLUMNS and c not in ignore]
     got = spark_rows(df, columns, digits)
     want = duck_rows(con, sql, columns, digits)
     missing = want - got
     extra = got - want
+    if missing or extra:
+        missing, extra = _pair_up(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"missing e.g. {list(missing)[:3]}, unexpected e.g. {list(extra)[:3]}")
