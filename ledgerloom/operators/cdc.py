@@ -50,7 +50,13 @@ def history(df: DataFrame, keys: Sequence[str], sequence_value: str, tie_breaker
     ``start`` (NULL for the current version). The output holds ``keys``, ``value_columns`` and
     the two interval columns.
     """
-    kept = last_per_sequence_value(df, keys, sequence_value, tie_breakers)
+    # One partitioning by key serves both steps: rows sorted by (sequence value ascending,
+    # tie-breakers descending) put the row to keep first among equal sequence values, and the
+    # version walk needs only the prefix of that order, so it adds no shuffle and no sort.
+    order = [F.col(sequence_value).asc(), *_desc(tie_breakers)]
+    by_line = Window.partitionBy(*keys).orderBy(*order)
+    kept = (df.withColumn("__prev_seq", F.lag(sequence_value).over(by_line))
+              .filter(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col(sequence_value))))
     values = F.struct(*[F.col(c) for c in value_columns])
     by_key = Window.partitionBy(*keys).orderBy(start)
     opened = (kept.select(*keys, *value_columns, F.col(sequence_value).alias(start))

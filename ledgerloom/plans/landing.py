@@ -81,3 +81,43 @@ def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def fail_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, whether the key fail rule aborts its load."""
     return key_rule_outcomes(_lines(spark, data_dir))
+
+
+class LandingAppend:
+    """``foreachBatch`` sink appending typed landing rows of new files to a landing table.
+
+    Rows are written as the partition of their micro-batch, so a replayed micro-batch replaces
+    its own rows instead of adding them twice.
+    """
+
+    def __init__(self, target: str, path_prefix: str, fields):
+        self.target, self.path_prefix, self.fields = target, path_prefix, fields
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        rows = csv_lines.parse(lines, self.path_prefix, self.fields)
+        (rows.withColumn("__batch", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("__batch").parquet(self.target))
+
+
+def land_files_incremental(spark: SparkSession, root: str, tables: str) -> dict[str, DataFrame]:
+    """Land the customer and account files added under ``root`` since the last run.
+
+    ``root`` holds ``landing/customers/`` and ``landing/accounts/``; ``tables`` holds the landing
+    tables and one checkpoint per feed, so each file is loaded once across runs and a run with
+    no new file adds nothing. Returns the landing tables.
+    """
+    from ledgerloom.sources.files import read_lines_stream
+    from ledgerloom.streaming import storage
+    from ledgerloom.streaming.upserts import run_available
+
+    out = {}
+    for dataset, prefix, fields, _ in FEEDS:
+        folder = storage.join_path(root, prefix.rstrip("/"))
+        target = storage.join_path(tables, f"landing_{dataset}")
+        if storage.exists(spark, folder):
+            run_available(read_lines_stream(spark, folder, root), LandingAppend(target, prefix, fields),
+                          storage.join_path(tables, "_checkpoints", f"landing_{dataset}"))
+        if storage.exists(spark, target):
+            out[dataset] = spark.read.parquet(target).drop("__batch")
+    return out

@@ -220,3 +220,22 @@ TRANSACTIONS_AS_OF_SQL = over_layers(
     "AND (__END_AT IS NULL OR __END_AT > TIMESTAMPTZ '2025-06-30 00:00:00+00')")
 GOLD_CUSTOMER_TRANSACTIONS_SQL = over_layers("SELECT * FROM gold_customer_transactions")
 GOLD_CUSTOMER_SUMMARY_SQL = over_layers("SELECT * FROM gold_customer_summary")
+
+
+def _change_log(history: str, key: str, columns: list[str]) -> str:
+    lags = ", ".join(f"lag({c}) OVER w AS old_{c}" for c in columns)
+    parts = " UNION ALL ".join(
+        f"SELECT {key}, changed_at, '{c}' AS column_name, CAST(old_{c} AS VARCHAR) AS old_value, "
+        f"CAST({c} AS VARCHAR) AS new_value FROM pairs WHERE n > 1 AND {c} IS DISTINCT FROM old_{c}"
+        for c in columns)
+    return over_layers(
+        f", pairs AS (SELECT {key}, __START_AT AS changed_at, {', '.join(columns)}, {lags}, "
+        f"row_number() OVER w AS n FROM {history} WINDOW w AS (PARTITION BY {key} ORDER BY __START_AT))\n"
+        f"{parts}")
+
+
+CUSTOMER_CHANGE_LOG_SQL = _change_log("customer_history_scd2", "customer_id", _CUSTOMER_COLS[1:])
+TXN_CORRECTION_LOG_SQL = _change_log(
+    "transactions_scd2", "txn_id",
+    ["account_id", "customer_id", "account_type", "balance", "txn_date", "txn_type", "txn_amount",
+     "txn_channel"])

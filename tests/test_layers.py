@@ -25,6 +25,8 @@ LAYERS = {
     "transactions_as_of": layers_sql.TRANSACTIONS_AS_OF_SQL,
     "gold_customer_transactions": layers_sql.GOLD_CUSTOMER_TRANSACTIONS_SQL,
     "gold_customer_summary": layers_sql.GOLD_CUSTOMER_SUMMARY_SQL,
+    "customer_change_log": layers_sql.CUSTOMER_CHANGE_LOG_SQL,
+    "txn_correction_log": layers_sql.TXN_CORRECTION_LOG_SQL,
 }
 
 
