@@ -180,3 +180,34 @@ def row_counts(flow: BankFlow) -> DataFrame:
 def flow_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every table of the customer and transaction flow."""
     return row_counts(BankFlow(spark, data_dir))
+
+
+def raw_warn_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warn rules evaluated on the raw landed customer values.
+
+    After cleaning, a missing gender or status has already become the unknown sentinel, so the
+    warn rules cannot fire on cleaned rows; on the raw values they show how often the feed
+    actually omits them.
+    """
+    warn_rules = quality.of_action(bank.CUSTOMER_RULES, quality.WARN)
+    return quality.rule_metrics(BankFlow(spark, data_dir).customer_feed, warn_rules, "customers")
+
+
+def quarantine_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, arrival day (UTC) and rule: landed lines of that day and how many break the rule."""
+    flow = BankFlow(spark, data_dir)
+    out = None
+    for dataset, clean, rules in (("customers", flow.clean_customers, bank.CUSTOMER_RULES),
+                                  ("transactions", flow.clean_transactions, bank.TXN_RULES)):
+        lines = (clean.dropDuplicates(LINE)
+                 .withColumn("arrival_date", dates.utc_date("file_modified_at"))
+                 .withColumn("failed_rules", quality.failed_rules_column(rules)))
+        per_day = lines.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("landed_lines"))
+        failed = (lines.select("arrival_date", F.explode("failed_rules").alias("rule"))
+                  .groupBy("arrival_date", "rule").agg(F.count(F.lit(1)).alias("failed_lines")))
+        part = (failed.join(per_day, "arrival_date")
+                .select(F.lit(dataset).alias("dataset"), "arrival_date", "rule", "failed_lines",
+                        "landed_lines",
+                        (F.col("failed_lines") / F.col("landed_lines")).alias("failed_share")))
+        out = part if out is None else out.unionByName(part)
+    return out

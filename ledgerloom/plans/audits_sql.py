@@ -111,3 +111,22 @@ FLOW_ROW_COUNTS_SQL = over_layers(" UNION ALL ".join(
         ("txn_silver", "silver_transactions"), ("txn_scd2", "transactions_scd2"),
         ("txn_current", "transactions_current"), ("gold_join", "gold_customer_transactions"),
         ("gold_summary", "gold_customer_summary")]))
+
+RAW_WARN_RULE_COUNTS_SQL = over_layers(
+    "SELECT 'customers' AS dataset, 'valid_gender' AS rule, 'warn' AS action, "
+    "count(gender) AS passed, count(*) - count(gender) AS failed FROM customer_feed UNION ALL "
+    "SELECT 'customers', 'valid_status', 'warn', count(status), count(*) - count(status) FROM customer_feed")
+
+
+def _trend(table: str, rules, dataset: str) -> str:
+    return (f"SELECT '{dataset}' AS dataset, arrival_date, rule, count(*) AS failed_lines, "
+            f"any_value(landed) AS landed_lines, count(*) / any_value(landed) AS failed_share FROM ("
+            f"SELECT CAST(timezone('UTC', file_modified_at) AS DATE) AS arrival_date, "
+            f"unnest({_failed_rules(rules)}) AS rule, "
+            f"count(*) OVER (PARTITION BY CAST(timezone('UTC', file_modified_at) AS DATE)) AS landed "
+            f"FROM {_first_line(table)}) GROUP BY 1, 2, 3")
+
+
+QUARANTINE_TREND_DAILY_SQL = over_layers(
+    _trend("clean_customers", CUSTOMER_RULES_SQL, "customers") + " UNION ALL " +
+    _trend("clean_transactions", TXN_RULES_SQL, "transactions"))

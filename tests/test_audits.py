@@ -22,6 +22,8 @@ QUERIES = {
     "range_rule_check": audits_sql.RANGE_RULE_CHECK_SQL,
     "account_attribute_conflicts": audits_sql.ACCOUNT_ATTRIBUTE_CONFLICTS_SQL,
     "flow_row_counts": audits_sql.FLOW_ROW_COUNTS_SQL,
+    "raw_warn_rule_counts": audits_sql.RAW_WARN_RULE_COUNTS_SQL,
+    "quarantine_trend_daily": audits_sql.QUARANTINE_TREND_DAILY_SQL,
 }
 
 
