@@ -16,6 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GID = "__gid"
+# Saved views are broadcast to the joins below only when there are at most this many; beyond
+# it the joins shuffle like any other.
+MAX_BROADCAST_VIEWS = 100_000
+
+
+def _small(views: DataFrame, rows_per_view: int = 1) -> bool:
+    return views.limit(MAX_BROADCAST_VIEWS // rows_per_view + 1).count() * rows_per_view <= MAX_BROADCAST_VIEWS
+
+
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
 def apply_selections(df: DataFrame, selections: Mapping[str, str | None]) -> DataFrame:
@@ -59,7 +70,8 @@ def view_aggregates(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequ
     patterns = patterns_of(views, dims)
     grouped = aggregate_by_patterns(rows, dims, patterns, aggs)
     selected = {d: F.col(d).isNotNull() for d in dims}
-    probes = views.select(view_key, *dims, _gid_column(dims, selected).alias(GID))
+    probes = _maybe_broadcast(views.select(view_key, *dims, _gid_column(dims, selected).alias(GID)),
+                              _small(views))
     cond = [probes[GID] == grouped[GID]] + [probes[d].eqNullSafe(grouped[d]) for d in dims]
     names = [c for c in grouped.columns if c not in dims and c != GID]
     return probes.join(grouped, cond, "inner").select(probes[view_key], *[grouped[c] for c in names])
@@ -99,8 +111,9 @@ def facet_counts(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequenc
     masked = {d: F.when(F.col("dimension") == d, F.lit(None).cast("string")).otherwise(F.col(d))
               for d in dims}
     grouped_flag = {d: (F.col("dimension") == d) | F.col(d).isNotNull() for d in dims}
-    probes = probes.select(view_key, "dimension", *[masked[d].alias(d) for d in dims],
-                           _gid_column(dims, grouped_flag).alias(GID))
+    small = _small(views, len(dims))
+    probes = _maybe_broadcast(probes.select(view_key, "dimension", *[masked[d].alias(d) for d in dims],
+                                            _gid_column(dims, grouped_flag).alias(GID)), small)
     cond = ([probes["dimension"] == exploded["dimension"], probes[GID] == exploded[GID]]
             + [probes[d].eqNullSafe(exploded[d]) for d in dims])
     counts = probes.join(exploded, cond, "inner").select(
@@ -110,8 +123,10 @@ def facet_counts(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequenc
     values = rows.select(F.explode(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
         for d in dims])).alias("v")).select("v.dimension", "v.value").distinct()
+    # The join key has only len(dims) values, so a shuffle join would put all values of one
+    # dimension in one task; with a bounded number of views the view side is broadcast instead.
     view_dims = views.select(view_key, F.explode(F.array(*[F.lit(d) for d in dims])).alias("dimension"))
-    universe = view_dims.join(values, "dimension", "inner")
+    universe = _maybe_broadcast(view_dims, small).join(values, "dimension", "inner")
     return (universe.join(counts, [view_key, "dimension", "value"], "left")
                     .select(view_key, "dimension", "value",
                             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
