@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact activity analytics, over ``layers_sql``."""
+"""DuckDB statements for the exact activity analytics, over ``layers_sql``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing and rule audits, over ``layers_sql``."""
+"""DuckDB statements for the landing and rule audits, over ``layers_sql``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard queries, over the layer chain of
+"""DuckDB statements for the dashboard queries, over the layer chain of
 ``layers_sql`` and the ``dashboard_views`` table."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each layer of the bank flow returns.
+"""DuckDB statements stating what each layer of the bank flow returns.
 
 The statements read the landed tables as views named ``customer_feed`` and ``txn_feed`` and are
 used by the tests as an independent second implementation. ``BANK_LAYERS`` is a chain of common

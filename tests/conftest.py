@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB reference engine."""
+"""Shared fixtures: one local Spark session, the test-data folder and DuckDB views for cross-checks."""
 
 from __future__ import annotations
 

@@ -31,7 +31,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_activity_query_matches_reference_sql(spark, duck_factory, data_root, folder, name):
+def test_activity_query_matches_duckdb(spark, duck_factory, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     df = getattr(activity, name)(spark, data_dir)
     assert_same_rows(df, duck_factory(data_dir), QUERIES[name])

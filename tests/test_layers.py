@@ -32,7 +32,7 @@ LAYERS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(LAYERS))
-def test_layer_matches_reference_sql(spark, duck_factory, data_root, folder, name):
+def test_layer_matches_duckdb(spark, duck_factory, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     df = getattr(layers, name)(spark, data_dir)
     assert_same_rows(df, duck_factory(data_dir), LAYERS[name])
