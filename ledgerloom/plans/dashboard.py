@@ -65,6 +65,20 @@ def filtered(summary: DataFrame, selections: Mapping[str, str | None]) -> DataFr
     return facets.apply_selections(summary, selections)
 
 
+def register_gold_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list[str]:
+    """Expose both gold tables to Spark SQL as temporary views, for SQL dashboards.
+
+    Views: ``<prefix>gold_customer_transactions`` and ``<prefix>gold_customer_summary``.
+    """
+    flow = BankFlow(spark, data_dir)
+    names = []
+    for name, df in (("gold_customer_transactions", flow.gold_customer_transactions),
+                     ("gold_customer_summary", flow.gold_customer_summary)):
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 # Jobs -------------------------------------------------------------------------------------------
 
 def customers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:

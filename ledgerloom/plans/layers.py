@@ -108,11 +108,23 @@ class BankFlow:
         return bank.clean_transactions(self.txn_feed)
 
     # bronze and quarantine
-    def check_customers(self) -> None:
+    @cached_property
+    def _customers_checked(self) -> bool:
         quality.check_fail_rules(self.clean_customers, bank.CUSTOMER_RULES, "customer feed")
+        return True
 
-    def check_transactions(self) -> None:
+    @cached_property
+    def _transactions_checked(self) -> bool:
         quality.check_fail_rules(self.clean_transactions, bank.TXN_RULES, "transaction feed")
+        return True
+
+    def check_customers(self) -> None:
+        """Raise if the customer fail rule is violated anywhere in the feed (checked once)."""
+        _ = self._customers_checked
+
+    def check_transactions(self) -> None:
+        """Raise if the transaction fail rule is violated anywhere in the feed (checked once)."""
+        _ = self._transactions_checked
 
     @cached_property
     def bronze_customers(self) -> DataFrame:

@@ -73,3 +73,12 @@ def test_view_aggregates_and_facets_match_brute_force(spark):
     got = {(r.view_id, r.dimension, r.value): r.rows
            for r in facets.facet_counts(rows, views, "view_id", dims).collect()}
     assert got == want
+
+
+def test_gold_tables_answer_sql(spark, medium_dir):
+    dashboard.register_gold_views(spark, medium_dir, prefix="t_")
+    by_sql = {r.gender: r.customers for r in spark.sql(
+        "SELECT gender, COUNT(DISTINCT customer_id) AS customers FROM t_gold_customer_summary GROUP BY gender").collect()}
+    by_job = {r.gender: r.customers for r in dashboard.customers_by_gender(spark, medium_dir).collect()}
+    assert by_sql == by_job
+    assert spark.sql("SELECT COUNT(*) FROM t_gold_customer_transactions").first()[0] > 0
