@@ -108,3 +108,40 @@ def test_parsing_rules_on_built_lines(spark):
     assert outcomes == {"landing/accounts/a.csv": (5, 2, "FAIL"),
                         "landing/customers/c.csv": (1, 0, "PASS"),
                         "landing/customers/empty.csv": (0, 0, "PASS")}
+
+
+def _fields(line):
+    return next(csv.reader([line])) if line else []
+
+
+def test_malformed_and_fail_rule_match_python(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        pdf = pd.read_parquet(os.path.join(data_dir, "feed_lines.parquet"))
+        want_bad, files = {}, {}
+        for path, line_no, line in pdf[["path", "line_no", "line"]].itertuples(index=False, name=None):
+            for prefix, fields, key in ((landing.CUSTOMER_PREFIX, bank.CUSTOMER_FIELDS, "customer_id"),
+                                        (landing.ACCOUNT_PREFIX, bank.TXN_FIELDS, "account_id")):
+                if not path.startswith(prefix):
+                    continue
+                stats = files.setdefault(path, [0, 0])
+                text = line[:-1] if line.endswith("\r") else line
+                if line_no == 1 or text == "":
+                    continue
+                raw = _fields(text)
+                stats[0] += 1
+                idx = [n for n, _ in fields].index(key)
+                if _value(raw[idx] if idx < len(raw) else None, "bigint") is None:
+                    stats[1] += 1
+                if len(raw) != len(fields):
+                    want_bad[(path, line_no)] = ("FIELD_COUNT", None, len(raw))
+                    continue
+                for (name, t), value in zip(fields, raw):
+                    if value != "" and t != "string" and _value(value, t) is None:
+                        want_bad[(path, line_no)] = ("TYPE", name, len(raw))
+                        break
+        got_bad = {(r.path, r.line_no): (r.problem, r.bad_column, r.field_count)
+                   for r in landing.malformed_lines(spark, data_dir).collect()}
+        assert got_bad == want_bad
+        got_files = {r.file_name: [r.data_rows, r.violations] for r in landing.fail_rule_check(spark, data_dir).collect()}
+        assert got_files == files
