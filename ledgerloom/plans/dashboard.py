@@ -42,7 +42,7 @@ def kpi_aggregates() -> list[Column]:
     ]
 
 
-def kpi_columns(prefix: str = "") -> list[Column]:
+def kpi_columns() -> list[Column]:
     """Headline figures from ``kpi_aggregates`` (NULL pieces mean no matching row)."""
     zero = F.lit(0).cast(money.CENTS)
     return [

@@ -149,10 +149,10 @@ def _append_partition(df: DataFrame, path: str, batch_id: int) -> None:
 class CustomerBatches:
     """``foreachBatch`` sink taking landed customer rows through bronze, silver and the dimensions."""
 
-    def __init__(self, t: FlowTables, work: str, as_of: dt.date):
+    def __init__(self, t: FlowTables, work: str, as_of: dt.date, buckets: int = streams.DEFAULT_BUCKETS):
         self.t, self.as_of = t, as_of
-        self.scd1 = streams.customer_upsert(work)
-        self.history = streams.customer_history_merge(work)
+        self.scd1 = streams.customer_upsert(work, buckets)
+        self.history = streams.customer_history_merge(work, buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -177,9 +177,9 @@ class CustomerBatches:
 class TransactionBatches:
     """``foreachBatch`` sink taking landed transaction rows through bronze, silver and history."""
 
-    def __init__(self, t: FlowTables, work: str):
+    def __init__(self, t: FlowTables, work: str, buckets: int = streams.DEFAULT_BUCKETS):
         self.t = t
-        self.history = streams.transaction_history_merge(work)
+        self.history = streams.transaction_history_merge(work, buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -210,8 +210,11 @@ def run_incremental(spark: SparkSession, customer_landing: str, txn_landing: str
     """
     t = FlowTables(root)
     work = storage.join_path(root, "_dims")
-    c_sink = customer_sink(CustomerBatches(t, work, as_of)) if customer_sink else CustomerBatches(t, work, as_of)
-    x_sink = txn_sink(TransactionBatches(t, work)) if txn_sink else TransactionBatches(t, work)
+    buckets = streams.dimension_buckets(spark)
+    customers = CustomerBatches(t, work, as_of, buckets)
+    txns = TransactionBatches(t, work, buckets)
+    c_sink = customer_sink(customers) if customer_sink else customers
+    x_sink = txn_sink(txns) if txn_sink else txns
     c_schema = spark.read.parquet(customer_landing).schema
     x_schema = spark.read.parquet(txn_landing).schema
     run_available(read_table_stream(spark, customer_landing, c_schema, max_files), c_sink,

@@ -9,27 +9,34 @@ nothing. The final tables equal the batch results of ``ledgerloom.plans.layers``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.operators import cdc
 from ledgerloom.plans import bank
-from ledgerloom.plans.layers import CUSTOMER_HISTORY_COLUMNS, TXN_HISTORY_COLUMNS
+from ledgerloom.plans.layers import TXN_HISTORY_COLUMNS
 from ledgerloom.streaming import storage
 from ledgerloom.streaming.totals import WatermarkedDailyTotals
 from ledgerloom.streaming.upserts import HistoryMerge, KeyedUpsert, read_table_stream, run_available
 
 # Allowed booking-date delay of the streaming daily totals.
 WATERMARK_DAYS = 30
+# Session setting for the number of key buckets of the streamed dimension tables. A micro-batch
+# rewrites the buckets it touches, so large tables want more buckets (about one per 128 MB of
+# table); the count must stay the same for the life of a table.
+BUCKETS_CONF = "spark.ledgerloom.dimensionBuckets"
+DEFAULT_BUCKETS = 16
 
 
-def customer_upsert(work_dir: str, buckets: int = 16) -> KeyedUpsert:
+def dimension_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+
+
+def customer_upsert(work_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedUpsert:
     """The type 1 customer table kept under ``work_dir``."""
     return KeyedUpsert(storage.join_path(work_dir, "customers_scd1"),
                        storage.join_path(work_dir, "_staging", "customers_scd1"),
                        ["customer_id"], bank.SEQUENCE, bank.CUSTOMER_DIM_COLUMNS, buckets)
 
 
-def customer_history_merge(work_dir: str, buckets: int = 16) -> HistoryMerge:
+def customer_history_merge(work_dir: str, buckets: int = DEFAULT_BUCKETS) -> HistoryMerge:
     """The type 2 customer history kept under ``work_dir``."""
     return HistoryMerge(storage.join_path(work_dir, "customer_history_scd2"),
                         storage.join_path(work_dir, "_changes", "customers"),
@@ -38,7 +45,7 @@ def customer_history_merge(work_dir: str, buckets: int = 16) -> HistoryMerge:
                         bank.CUSTOMER_VALUE_COLUMNS, buckets)
 
 
-def transaction_history_merge(work_dir: str, buckets: int = 16) -> HistoryMerge:
+def transaction_history_merge(work_dir: str, buckets: int = DEFAULT_BUCKETS) -> HistoryMerge:
     """The type 2 transaction history kept under ``work_dir``."""
     return HistoryMerge(storage.join_path(work_dir, "transactions_scd2"),
                         storage.join_path(work_dir, "_changes", "transactions"),
@@ -51,7 +58,7 @@ def upsert_customers_stream(spark: SparkSession, silver_dir: str, work_dir: str,
                             max_files: int | None = 1) -> DataFrame:
     """Merge the silver customer table's new files into the type 1 customer table."""
     schema = spark.read.parquet(silver_dir).schema
-    sink = customer_upsert(work_dir)
+    sink = customer_upsert(work_dir, dimension_buckets(spark))
     run_available(read_table_stream(spark, silver_dir, schema, max_files), sink,
                   storage.join_path(work_dir, "_checkpoints", "customers_scd1"))
     return sink.read(spark).select(*bank.CUSTOMER_DIM_COLUMNS)
@@ -61,7 +68,7 @@ def merge_transactions_stream(spark: SparkSession, silver_dir: str, work_dir: st
                               max_files: int | None = 1) -> DataFrame:
     """Merge the silver transaction table's new files into the transaction history."""
     schema = spark.read.parquet(silver_dir).schema
-    sink = transaction_history_merge(work_dir)
+    sink = transaction_history_merge(work_dir, dimension_buckets(spark))
     run_available(read_table_stream(spark, silver_dir, schema, max_files), sink,
                   storage.join_path(work_dir, "_checkpoints", "transactions_scd2"))
     return sink.read(spark).select(*TXN_HISTORY_COLUMNS)
@@ -75,16 +82,3 @@ def daily_totals_stream(spark: SparkSession, silver_dir: str, work_dir: str,
     run_available(read_table_stream(spark, silver_dir, schema, max_files), sink,
                   storage.join_path(work_dir, "_checkpoints", "daily_totals"))
     return sink.read(spark)
-
-
-def current_transactions(history: DataFrame) -> DataFrame:
-    return cdc.current(history).select(*TXN_HISTORY_COLUMNS)
-
-
-def customer_history_columns(history: DataFrame) -> DataFrame:
-    return history.select(*CUSTOMER_HISTORY_COLUMNS)
-
-
-def arrival_order(df: DataFrame) -> DataFrame:
-    """Rows ordered by delivery: file modification time, then file name and line."""
-    return df.orderBy(F.col("file_modified_at"), F.col("file_name"), F.col("line_no"))
