@@ -17,7 +17,7 @@ from ledgerloom.functions import dates, money
 from ledgerloom.operators import cdc, ranking
 from ledgerloom.operators.sketches import frequent_items, quantiles
 from ledgerloom.plans import bank
-from ledgerloom.plans.layers import BankFlow
+from ledgerloom.plans.layers import BankFlow, flow_for
 
 IS_CREDIT = "txn_type = 'CREDIT'"
 IS_DEBIT = "txn_type = 'DEBIT'"
@@ -31,7 +31,7 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BankFlow(spark, data_dir).transactions_current
+    return flow_for(spark, data_dir).transactions_current
 
 
 def account_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def account_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested profile per accepted customer listing each account with activity counts."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     per_account = (flow.transactions_current.groupBy("customer_id", "account_id")
                    .agg(F.max_by("account_type", F.struct("txn_date", "txn_id")).alias("account_type"),
                         F.count(F.lit(1)).alias("txn_count"),
@@ -162,7 +162,7 @@ def _customers_with_transactions(flow: BankFlow) -> DataFrame:
 
 def join_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly joining cohort: accepted customers and how many have current transactions."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     flagged = flow.customers_scd1.select("customer_id", "join_date").join(
         _customers_with_transactions(flow), "customer_id", "left")
     return (flagged.groupBy(dates.month_start("join_date").alias("cohort_month"))
@@ -173,7 +173,7 @@ def join_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted customers by month joined, with a running total."""
-    per = (BankFlow(spark, data_dir).customers_scd1.filter(F.col("join_date").isNotNull())
+    per = (flow_for(spark, data_dir).customers_scd1.filter(F.col("join_date").isNotNull())
            .groupBy(dates.month_start("join_date").alias("month_start"))
            .agg(F.count(F.lit(1)).alias("new_customers")))
     # One row per calendar month remains, so the running total is computed in one partition.
@@ -183,7 +183,7 @@ def new_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current transactions whose customer id matches no accepted customer."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     return (flow.transactions_current
             .join(flow.customers_scd1.select("customer_id"), "customer_id", "left_anti")
             .select("txn_id", "account_id", "customer_id", "txn_date", "txn_amount"))
@@ -191,7 +191,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_without_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted customers with no current transaction."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     return (flow.customers_scd1
             .join(_customers_with_transactions(flow), "customer_id", "left_anti")
             .select("customer_id", "name", "join_date", "status"))
@@ -199,7 +199,7 @@ def customers_without_transactions(spark: SparkSession, data_dir: str) -> DataFr
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes between consecutive customer versions, counted per (from, to) pair."""
-    hist = BankFlow(spark, data_dir).customer_history
+    hist = flow_for(spark, data_dir).customer_history
     w = Window.partitionBy("customer_id").orderBy(cdc.START)
     pairs = (hist.select("customer_id", F.lag("status").over(w).alias("from_status"),
                          F.col("status").alias("to_status"), F.row_number().over(w).alias("__n"))

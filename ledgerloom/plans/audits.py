@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import dates, text
 from ledgerloom.operators import quality
 from ledgerloom.plans import bank
-from ledgerloom.plans.layers import BankFlow
+from ledgerloom.plans.layers import BankFlow, flow_for
 
 LINE = ["file_name", "line_no"]
 # Lag, in days between booking and arrival, beyond which a transaction line is late.
@@ -31,7 +31,7 @@ def _tagged(df: DataFrame, dataset: str) -> DataFrame:
 
 def duplicate_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines delivered more than once, per feed, file and line."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
 
     def repeats(df: DataFrame, dataset: str) -> DataFrame:
         return (df.groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies"))
@@ -44,7 +44,7 @@ def duplicate_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_versions_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys sent more than once with different values inside one landed file."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
 
     def conflicts(df: DataFrame, key: str, columns: list[str], dataset: str) -> DataFrame:
         lines = df.filter(F.col(key).isNotNull()).dropDuplicates(LINE)
@@ -61,7 +61,7 @@ def conflicting_versions_in_file(spark: SparkSession, data_dir: str) -> DataFram
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction lines that arrived more than 30 days after their booking date."""
-    lines = BankFlow(spark, data_dir).txn_feed.dropDuplicates(LINE)
+    lines = flow_for(spark, data_dir).txn_feed.dropDuplicates(LINE)
     arrival = dates.utc_date("file_modified_at")
     return (lines.filter(F.col("txn_date").isNotNull())
                  .select(*LINE, "txn_id", "txn_date", arrival.alias("arrival_date"),
@@ -71,7 +71,7 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with arrival time, rows, line range and distinct keys."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
 
     def inventory(df: DataFrame, key: str, dataset: str) -> DataFrame:
         return (df.groupBy("file_name")
@@ -89,7 +89,7 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed customer e-mail, lower-cased, against the rule pattern and the validator pattern."""
-    lines = BankFlow(spark, data_dir).customer_feed.dropDuplicates(LINE)
+    lines = flow_for(spark, data_dir).customer_feed.dropDuplicates(LINE)
     email = F.lower(F.col("email"))
     return lines.select(*LINE, "customer_id", email.alias("email"),
                         text.matches(email, text.RULE_EMAIL_PATTERN).alias("rule_valid"),
@@ -98,7 +98,7 @@ def email_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed and failed rows of every rule, over every cleaned row (repeats included)."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     return (quality.rule_metrics(flow.clean_customers, bank.CUSTOMER_RULES, "customers")
             .unionByName(quality.rule_metrics(flow.clean_transactions, bank.TXN_RULES, "transactions")))
 
@@ -111,14 +111,14 @@ def _quarantines(flow: BankFlow) -> DataFrame:
 
 def quarantine_reason_combos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined lines per exact combination of broken rules."""
-    lines = _quarantines(BankFlow(spark, data_dir)).dropDuplicates(["dataset", *LINE])
+    lines = _quarantines(flow_for(spark, data_dir)).dropDuplicates(["dataset", *LINE])
     return (lines.groupBy("dataset", F.array_join("failed_rules", ",").alias("failed_rules"))
                  .agg(F.count(F.lit(1)).alias("lines")))
 
 
 def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file and broken rule: the distinct lines breaking it."""
-    rows = _quarantines(BankFlow(spark, data_dir))
+    rows = _quarantines(flow_for(spark, data_dir))
     return (rows.select("dataset", *LINE, F.explode("failed_rules").alias("rule"))
                 .groupBy("dataset", "file_name", "rule")
                 .agg(F.count_distinct("line_no").alias("failed_lines")))
@@ -126,7 +126,7 @@ def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_and_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined customer lines re-checked after repairing the two known code spellings."""
-    lines = BankFlow(spark, data_dir).quarantine_customers.dropDuplicates(LINE)
+    lines = flow_for(spark, data_dir).quarantine_customers.dropDuplicates(LINE)
     repaired = lines.withColumns({c: text.map_values(c, m) for c, m in CODE_REPAIRS.items()})
     remaining = quality.failed_rules_column(bank.CUSTOMER_RULES)
     return (repaired.withColumn("remaining_rules", remaining)
@@ -136,7 +136,7 @@ def repair_and_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines outside plausible ranges: age 18..120, amount magnitude up to one million."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     low, high = AGE_RANGE
     ages = (flow.silver_customers.dropDuplicates(LINE)
             .filter((F.col("customer_age") < low) | (F.col("customer_age") > high))
@@ -151,7 +151,7 @@ def range_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose repeated account fields disagree across accepted transaction rows."""
-    return (BankFlow(spark, data_dir).bronze_transactions.groupBy("account_id")
+    return (flow_for(spark, data_dir).bronze_transactions.groupBy("account_id")
             .agg(F.count_distinct("customer_id").alias("customer_ids"),
                  F.count_distinct("account_type").alias("account_types"))
             .filter((F.col("customer_ids") > 1) | (F.col("account_types") > 1)))
@@ -179,7 +179,7 @@ def row_counts(flow: BankFlow) -> DataFrame:
 
 def flow_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every table of the customer and transaction flow."""
-    return row_counts(BankFlow(spark, data_dir))
+    return row_counts(flow_for(spark, data_dir))
 
 
 def raw_warn_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,12 +190,12 @@ def raw_warn_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     actually omits them.
     """
     warn_rules = quality.of_action(bank.CUSTOMER_RULES, quality.WARN)
-    return quality.rule_metrics(BankFlow(spark, data_dir).customer_feed, warn_rules, "customers")
+    return quality.rule_metrics(flow_for(spark, data_dir).customer_feed, warn_rules, "customers")
 
 
 def quarantine_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, arrival day (UTC) and rule: landed lines of that day and how many break the rule."""
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     out = None
     for dataset, clean, rules in (("customers", flow.clean_customers, bank.CUSTOMER_RULES),
                                   ("transactions", flow.clean_transactions, bank.TXN_RULES)):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, money
 from ledgerloom.operators import facets, ranking
-from ledgerloom.plans.layers import BankFlow
+from ledgerloom.plans.layers import flow_for
 from ledgerloom.sources.tables import read_table
 
 # The dashboard's six single-select filters, in their display order.
@@ -26,7 +26,7 @@ PAGE_SIZE = 25
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BankFlow(spark, data_dir).gold_customer_summary
+    return flow_for(spark, data_dir).gold_customer_summary
 
 
 def kpi_aggregates() -> list[Column]:
@@ -70,7 +70,7 @@ def register_gold_views(spark: SparkSession, data_dir: str, prefix: str = "") ->
 
     Views: ``<prefix>gold_customer_transactions`` and ``<prefix>gold_customer_summary``.
     """
-    flow = BankFlow(spark, data_dir)
+    flow = flow_for(spark, data_dir)
     names = []
     for name, df in (("gold_customer_transactions", flow.gold_customer_transactions),
                      ("gold_customer_summary", flow.gold_customer_summary)):

@@ -189,94 +189,178 @@ class BankFlow:
         return customer_summary(self.customers_scd1, self.transactions_current)
 
 
-# Runnable jobs: (spark, data_dir) -> DataFrame.
+class WrittenFlow(BankFlow):
+    """The layers read back from the tables a flow run wrote under ``root``.
+
+    Reports then scan the written gold and dimension tables instead of rebuilding them from the
+    landed feeds. Tables of an incremental run carry a micro-batch partition column, which is
+    dropped; its dimension tables live under ``_dims``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date = bank.AS_OF):
+        super().__init__(spark, root, as_of)
+        self.root = root
+
+    def _read(self, *names: str) -> DataFrame:
+        from ledgerloom.streaming import storage
+        for name in names:
+            path = storage.join_path(self.root, *name.split("/"))
+            if storage.exists(self.spark, path):
+                df = self.spark.read.parquet(path)
+                return df.drop(*[c for c in df.columns if c in ("__batch", "__bucket")])
+        raise FileNotFoundError(f"none of {names} under {self.root}")
+
+    @cached_property
+    def customer_feed(self) -> DataFrame:
+        return self._read("customer_landing").select(*bank.landing_columns(bank.CUSTOMER_FIELDS))
+
+    @cached_property
+    def txn_feed(self) -> DataFrame:
+        return self._read("txn_landing").select(*bank.landing_columns(bank.TXN_FIELDS))
+
+    @cached_property
+    def bronze_customers(self) -> DataFrame:
+        return self._read("customer_bronze")
+
+    @cached_property
+    def quarantine_customers(self) -> DataFrame:
+        return self._read("customer_quarantine").drop("__accepted")
+
+    @cached_property
+    def bronze_transactions(self) -> DataFrame:
+        return self._read("txn_bronze")
+
+    @cached_property
+    def quarantine_transactions(self) -> DataFrame:
+        return self._read("txn_quarantine").drop("__accepted")
+
+    @cached_property
+    def silver_customers(self) -> DataFrame:
+        return self._read("customer_silver")
+
+    @cached_property
+    def silver_transactions(self) -> DataFrame:
+        return self._read("txn_silver")
+
+    @cached_property
+    def customers_scd1(self) -> DataFrame:
+        return self._read("customer_scd1", "_dims/customers_scd1").select(*bank.CUSTOMER_DIM_COLUMNS)
+
+    @cached_property
+    def customer_history(self) -> DataFrame:
+        return self._read("customer_scd2", "_dims/customer_history_scd2").select(*CUSTOMER_HISTORY_COLUMNS)
+
+    @cached_property
+    def transactions_scd2(self) -> DataFrame:
+        return self._read("txn_scd2", "_dims/transactions_scd2").select(*TXN_HISTORY_COLUMNS)
+
+    @cached_property
+    def gold_customer_transactions(self) -> DataFrame:
+        return self._read("gold_join").select(*GOLD_JOIN_COLUMNS)
+
+    @cached_property
+    def gold_customer_summary(self) -> DataFrame:
+        return self._read("gold_summary").select(*SUMMARY_COLUMNS)
+
+
+def flow_for(spark: SparkSession, data_dir: str) -> BankFlow:
+    """The layers over ``data_dir``: the tables a flow run wrote there, when it holds them, or
+    else the landed tables, from which every layer is built lazily."""
+    from ledgerloom.streaming import storage
+    if storage.exists(spark, storage.join_path(data_dir, "gold_summary")):
+        return WrittenFlow(spark, data_dir)
+    return BankFlow(spark, data_dir)
+
+
+# Runnable jobs: (spark, data_dir) -> DataFrame. ``data_dir`` holds either the landed tables or
+# the output of a flow run (see ``flow_for``).
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed customer row, normalized, with a load stamp."""
-    return BankFlow(spark, data_dir).clean_customers
+    return flow_for(spark, data_dir).clean_customers
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed transaction row, normalized, with a load stamp."""
-    return BankFlow(spark, data_dir).clean_transactions
+    return flow_for(spark, data_dir).clean_transactions
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned customer rows passing every drop rule; raises if a customer id is missing."""
-    return BankFlow(spark, data_dir).bronze_customers
+    return flow_for(spark, data_dir).bronze_customers
 
 
 def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned customer rows breaking at least one rule, with ``failed_rules``."""
-    return BankFlow(spark, data_dir).quarantine_customers
+    return flow_for(spark, data_dir).quarantine_customers
 
 
 def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transaction rows passing every drop rule; raises if an account id is missing."""
-    return BankFlow(spark, data_dir).bronze_transactions
+    return flow_for(spark, data_dir).bronze_transactions
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transaction rows breaking at least one rule, with ``failed_rules``."""
-    return BankFlow(spark, data_dir).quarantine_transactions
+    return flow_for(spark, data_dir).quarantine_transactions
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted customers with age, tenure and the birth-date flag as of the reporting date."""
-    return BankFlow(spark, data_dir).silver_customers
+    return flow_for(spark, data_dir).silver_customers
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted transactions with channel type, date parts and direction."""
-    return BankFlow(spark, data_dir).silver_transactions
+    return flow_for(spark, data_dir).silver_transactions
 
 
 def customers_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest accepted version of each customer (type 1)."""
-    return BankFlow(spark, data_dir).customers_scd1
+    return flow_for(spark, data_dir).customers_scd1
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full version history of each customer (type 2)."""
-    return BankFlow(spark, data_dir).customer_history
+    return flow_for(spark, data_dir).customer_history
 
 
 def transactions_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full version history of each transaction (type 2)."""
-    return BankFlow(spark, data_dir).transactions_scd2
+    return flow_for(spark, data_dir).transactions_scd2
 
 
 def transactions_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every transaction."""
-    return BankFlow(spark, data_dir).transactions_current
+    return flow_for(spark, data_dir).transactions_current
 
 
 def transactions_as_of(spark: SparkSession, data_dir: str,
                        instant: str = "2025-06-30T00:00:00+00:00") -> DataFrame:
     """Each transaction as it stood at ``instant`` (UTC)."""
     from ledgerloom.functions.dates import utc_instant
-    return cdc.as_of(BankFlow(spark, data_dir).transactions_scd2, utc_instant(instant))
+    return cdc.as_of(flow_for(spark, data_dir).transactions_scd2, utc_instant(instant))
 
 
 def gold_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current transaction joined to its customer's latest accepted version."""
-    return BankFlow(spark, data_dir).gold_customer_transactions
+    return flow_for(spark, data_dir).gold_customer_transactions
 
 
 def gold_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer summary of current transactions."""
-    return BankFlow(spark, data_dir).gold_customer_summary
+    return flow_for(spark, data_dir).gold_customer_summary
 
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute change between consecutive customer versions, old and new value as text."""
-    hist = BankFlow(spark, data_dir).customer_history
+    hist = flow_for(spark, data_dir).customer_history
     return cdc.change_log(hist, ["customer_id"], bank.CUSTOMER_COLUMNS[1:])
 
 
 def txn_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value change between consecutive transaction versions, for auditing corrections."""
-    hist = BankFlow(spark, data_dir).transactions_scd2
+    hist = flow_for(spark, data_dir).transactions_scd2
     columns = ["account_id", "customer_id", "account_type", "balance", "txn_date", "txn_type",
                "txn_amount", "txn_channel"]
     return cdc.change_log(hist, ["txn_id"], columns)

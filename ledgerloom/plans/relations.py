@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph
-from ledgerloom.plans.layers import BankFlow
+from ledgerloom.plans.layers import flow_for
 
 CONTACT_COLUMNS = ["email", "phone_number"]
 
@@ -31,4 +31,4 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
 
 def shared_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accepted customers sharing an e-mail or phone number, directly or transitively."""
-    return contact_clusters(BankFlow(spark, data_dir).customers_scd1)
+    return contact_clusters(flow_for(spark, data_dir).customers_scd1)

@@ -69,3 +69,16 @@ def test_full_pass_writes_every_layer(spark, small_dir):
     counts = {r.dataset: r.row_count for r in spark.read.parquet(t.row_counts).collect()}
     assert counts["customer_bronze"] + counts["customer_quarantine"] == counts["customer_landing"]
     assert spark.read.parquet(t.expectations).count() == 24
+
+
+def test_jobs_read_a_written_flow(spark, small_dir):
+    from ledgerloom.plans import activity, audits, dashboard, layers
+    root = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-written-"), "tables")
+    feeds = BankFlow(spark, small_dir)
+    flow.run_full(spark, feeds.customer_feed, feeds.txn_feed, root)
+    assert isinstance(layers.flow_for(spark, root), layers.WrittenFlow)
+    for job in (dashboard.dashboard_kpis, dashboard.customer_segments_cube,
+                activity.running_balance, activity.customer_360, audits.expectation_metrics,
+                layers.transactions_current, layers.customers_scd1, audits.flow_row_counts):
+        got, want = job(spark, root), job(spark, small_dir)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), job.__name__
