@@ -25,13 +25,23 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process wrote (and nothing else) once it has been used."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with ``schema``, or an empty DataFrame when nothing was written yet."""
     if exists(spark, path):
@@ -51,6 +61,7 @@ def replace_buckets(df: DataFrame, path: str, staging: str) -> None:
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET).parquet(path))
+    remove_staging(spark, staging)
 
 
 def touched_buckets(df: DataFrame) -> list[int]:
