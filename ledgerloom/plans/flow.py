@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,8 +118,23 @@ def refresh_gold(spark: SparkSession, customers: DataFrame, txn_history: DataFra
     _write(customer_summary(customers, current), t.gold_summary)
 
 
-def record_audits(spark: SparkSession, t: FlowTables) -> None:
-    """Per-rule passed and failed counts, and the row count of every table."""
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when no row was ever written there (an incremental table
+    whose micro-batches were all empty has no data files to read)."""
+    if not storage.exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def record_audits(spark: SparkSession, t: FlowTables, paths: dict[str, str] | None = None) -> None:
+    """Per-rule passed and failed counts, and the row count of every table.
+
+    ``paths`` replaces table locations that differ from the full-pass layout (the landing
+    folders and dimension tables of incremental runs).
+    """
     read = spark.read.parquet
     metrics = (quality.rule_metrics(read(t.customer_evaluated), bank.CUSTOMER_RULES, "customers")
                .unionByName(quality.rule_metrics(read(t.txn_evaluated), bank.TXN_RULES, "transactions")))
@@ -129,11 +145,18 @@ def record_audits(spark: SparkSession, t: FlowTables) -> None:
              "txn_bronze": t.txn_bronze, "txn_quarantine": t.txn_quarantine,
              "txn_silver": t.txn_silver, "txn_scd2": t.txn_scd2, "gold_join": t.gold_join,
              "gold_summary": t.gold_summary}
+    names.update(paths or {})
     counts = None
     for name, path in names.items():
-        one = read(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
+        table = _read_if_written(spark, path)
+        if table is None:
+            one = spark.createDataFrame([(name, 0)], "dataset string, row_count bigint")
+        else:
+            one = (table.agg(F.count(F.lit(1)).alias("row_count"))
+                        .select(F.lit(name).alias("dataset"), "row_count"))
         counts = one if counts is None else counts.unionByName(one)
-    current = (read(t.txn_scd2).filter(F.col(cdc.END).isNull()).agg(F.count(F.lit(1)).alias("row_count"))
+    current = (read(names["txn_scd2"]).filter(F.col(cdc.END).isNull())
+               .agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit("txn_current").alias("dataset"), "row_count"))
     _write(counts.unionByName(current), t.row_counts)
 
@@ -157,6 +180,8 @@ class CustomerBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             clean = bank.clean_customers(batch)
             quality.check_fail_rules(clean, bank.CUSTOMER_RULES, f"customer micro-batch {batch_id}")
             evaluated = _evaluate(clean, bank.CUSTOMER_RULES)
@@ -184,6 +209,8 @@ class TransactionBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             clean = bank.clean_transactions(batch)
             quality.check_fail_rules(clean, bank.TXN_RULES, f"transaction micro-batch {batch_id}")
             evaluated = _evaluate(clean, bank.TXN_RULES)
@@ -221,19 +248,24 @@ def run_incremental(spark: SparkSession, customer_landing: str, txn_landing: str
                   storage.join_path(root, "_checkpoints", "customers"))
     run_available(read_table_stream(spark, txn_landing, x_schema, max_files), x_sink,
                   storage.join_path(root, "_checkpoints", "transactions"))
-    refresh_incremental_gold(spark, t)
+    if refresh_incremental_gold(spark, t):
+        record_audits(spark, t, {"customer_landing": customer_landing, "txn_landing": txn_landing,
+                                 "customer_scd1": customers.scd1.target,
+                                 "txn_scd2": txns.history.history_path})
     return t
 
 
-def refresh_incremental_gold(spark: SparkSession, t: FlowTables) -> None:
+def refresh_incremental_gold(spark: SparkSession, t: FlowTables) -> bool:
+    """Rebuild the gold tables from the streamed dimension tables; False while they are empty."""
     work = storage.join_path(t.root, "_dims")
     customers_path = streams.customer_upsert(work).target
     history_path = streams.transaction_history_merge(work).history_path
     if not (storage.exists(spark, customers_path) and storage.exists(spark, history_path)):
-        return
+        return False
     customers = spark.read.parquet(customers_path).select(*bank.CUSTOMER_DIM_COLUMNS)
     history = spark.read.parquet(history_path).select(*TXN_HISTORY_COLUMNS)
     refresh_gold(spark, customers, history, t)
+    return True
 
 
 def gold_summary_of(spark: SparkSession, t: FlowTables) -> DataFrame:

@@ -47,6 +47,11 @@ def test_incremental_runs_equal_one_pass(spark, small_dir):
     assert spark.read.parquet(t.customer_bronze).count() == feeds.bronze_customers.count()
     assert spark.read.parquet(t.txn_quarantine).count() == feeds.quarantine_transactions.count()
 
+    counts = {r.dataset: r.row_count for r in spark.read.parquet(t.row_counts).collect()}
+    assert counts["customer_bronze"] + counts["customer_quarantine"] == counts["customer_landing"]
+    assert counts["txn_current"] == feeds.transactions_current.count()
+    assert spark.read.parquet(t.expectations).count() == 24
+
     before = _counts(spark, t)
     flow.run_incremental(spark, c_in, x_in, root, max_files=1)
     assert _counts(spark, t) == before
