@@ -119,10 +119,10 @@ def facet_counts(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequenc
     counts = probes.join(exploded, cond, "inner").select(
         probes[view_key], probes["dimension"], exploded["value"], exploded["rows"])
 
-    # Every (view, dimension, value present) gets a row, zero when nothing matches.
-    values = rows.select(F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
-        for d in dims])).alias("v")).select("v.dimension", "v.value").distinct()
+    # Every (view, dimension, value present) gets a row, zero when nothing matches. Each
+    # dimension is grouped in at least one grouping set, and every row falls in some group of
+    # it, so the present values come from the aggregate instead of a second pass over the rows.
+    values = exploded.select("dimension", F.col("value").cast("string").alias("value")).distinct()
     # The join key has only len(dims) values, so a shuffle join would put all values of one
     # dimension in one task; with a bounded number of views the view side is broadcast instead.
     view_dims = views.select(view_key, F.explode(F.array(*[F.lit(d) for d in dims])).alias("dimension"))
