@@ -1,12 +1,15 @@
-"""Connected components of entities linked through shared attribute values.
-
-Two entities are linked when they share a value (an e-mail, a phone number). Emitting every pair
-of entities sharing a value would be quadratic in the size of a popular value, so the graph is
-kept bipartite -- entity to value -- and labels propagate entity -> value -> entity: each round a
-value takes the smallest label of its entities and each entity the smallest label of its values.
-Both steps are aggregations that combine map-side, so a value shared by a third of all entities
-costs one partial row per task. Rounds repeat until no label changes; each round's labels are
-checkpointed to cut the lineage.
+"""Connected components by contraction, for graphs of any shape.
+
+Each round every vertex points to the neighbour that comes first in a random order (itself if it
+comes first), pointers are followed once more, and the graph is rebuilt between the vertices that
+are still pointed to. The graph shrinks by a constant factor per round, so a chain of n vertices
+takes about log(n) rounds, and a vertex with many neighbours is merged in one. Afterwards the
+pointers of the rounds are followed from the last round back to the first.
+
+Entities that share an attribute value are linked through the smallest entity of that value, never
+pairwise, so a value shared by a third of all entities adds one link per entity. Every round is
+checkpointed: the lineage stays short, and joins read written tables, whose large partitions
+adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -16,32 +19,63 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import checkpoint_root
 
-# Rounds after which propagation is considered not to converge (a chain this long means the
-# input is not what this operator is meant for); an error is raised instead of a partial answer.
-ROUND_LIMIT = 10_000
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node`` and ``component`` (the smallest node of its component) for every node of an edge.
+
+    Edges are undirected; repeated edges, loops and edges with a NULL end change nothing, but a
+    node that only has a loop is returned as its own component.
+    """
+    checkpoint_root(edges.sparkSession)
+    left, right = F.col(a), F.col(b)
+    first = (edges.filter(left.isNotNull() & right.isNotNull())
+                  .select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
+                  .distinct().checkpoint(eager=True))
+    links, rounds = first.filter("a < b"), []
+    while not links.isEmpty():
+        pointers = _pointers(links, seed=len(rounds))
+        rounds.append(pointers)
+        ends = links
+        for end in ("a", "b"):
+            ends = (ends.join(pointers.withColumnRenamed("node", end), end)
+                        .drop(end).withColumnRenamed("to", end))
+        links = (ends.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                     .distinct().checkpoint(eager=True))
+
+    loops = first.filter("a = b").select(F.col("a").alias("node"), F.col("a").alias("to"))
+    if not rounds:
+        return loops.select("node", F.col("to").alias("component"))
+    roots = rounds[-1]
+    for pointers in reversed(rounds[:-1]):
+        later = roots.select(F.col("node").alias("to"), F.col("to").alias("root"))
+        roots = (pointers.join(later, "to", "left")
+                         .select("node", F.coalesce("root", "to").alias("to")).checkpoint(eager=True))
+    roots = roots.unionByName(loops.join(roots, "node", "left_anti")).checkpoint(eager=True)
+    smallest = roots.groupBy("to").agg(F.min("node").alias("component")).checkpoint(eager=True)
+    return roots.join(smallest, "to").select("node", "component")
+
+
+def _pointers(links: DataFrame, seed: int) -> DataFrame:
+    """Where each vertex points after two steps towards earlier vertices of a random order."""
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionAll(
+        links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    rank = lambda c: F.struct(F.xxhash64(F.lit(seed), F.col(c)).alias("r"), F.col(c).alias("v"))
+    step = (both.groupBy("node").agg(F.min(rank("other")).alias("o"))
+                .select("node", F.least(F.col("o"), rank("node"))["v"].alias("to"))
+                .checkpoint(eager=True))
+    return (step.join(step.select(F.col("node").alias("to"), F.col("to").alias("next")), "to")
+                .select("node", F.col("next").alias("to")).checkpoint(eager=True))
 
 
 def components(edges: DataFrame, node: str = "node", value: str = "value") -> DataFrame:
     """Per node with at least one edge: ``component`` = the smallest node id of its component.
 
-    ``edges`` holds one row per (node, value) link; values shared by a single node are dropped
-    first, so such nodes come out as their own component.
+    ``edges`` holds one row per (node, value) link; a node that shares no value with another is
+    its own component.
     """
     checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).dropDuplicates()
-    shared = links.groupBy("v").agg(F.count(F.lit(1)).alias("__k")).filter("__k > 1").select("v")
-    links = links.join(shared, "v", "left_semi").checkpoint(eager=True)
-    labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-
-    for _ in range(ROUND_LIMIT):
-        value_label = (links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
-        proposed = links.join(value_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))
-        updated = (labels.join(proposed, "n", "left")
-                         .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"),
-                                 (F.col("pl") < F.col("label")).alias("__moved")))
-        updated = updated.checkpoint(eager=True)
-        settled = updated.filter("__moved").isEmpty()
-        labels = updated.select("n", "label")
-        if settled:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError("label propagation did not converge")
+    links = (edges.select(F.col(node).alias("a"), F.col(value).alias("v")).dropDuplicates()
+                  .checkpoint(eager=True))
+    first = links.groupBy("v").agg(F.min("a").alias("b")).checkpoint(eager=True)
+    return (connected_components(links.join(first, "v").select("a", "b"))
+            .withColumnRenamed("node", node))
