@@ -1,23 +1,21 @@
 """Connected components by contraction, for graphs of any shape.
 
 Each round every vertex points to the neighbour that comes first in a random order (itself if it
-comes first), pointers are followed once more, and the graph is rebuilt between the vertices that
-are still pointed to. The graph shrinks by a constant factor per round, so a chain of n vertices
-takes about log(n) rounds, and a vertex with many neighbours is merged in one. Afterwards the
-pointers of the rounds are followed from the last round back to the first.
+comes first), and the graph is rebuilt between the vertices pointed to. The graph shrinks by a
+constant factor per round, so a chain of n vertices takes about log(n) rounds, and a vertex with
+many neighbours is merged in two. Afterwards the pointers are followed through all rounds.
 
 Entities that share an attribute value are linked through the smallest entity of that value, never
-pairwise, so a value shared by a third of all entities adds one link per entity. Every round is
-checkpointed: the lineage stays short, and joins read written tables, whose large partitions
-adaptive execution can split.
+pairwise, so a value shared by a third of all entities adds one link per entity. The tables of a
+round are written: the lineage stays short, and adaptive execution can split their large partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_root
+from ledgerloom.session import written_table
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -26,45 +24,37 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Edges are undirected; repeated edges, loops and edges with a NULL end change nothing, but a
     node that only has a loop is returned as its own component.
     """
-    checkpoint_root(edges.sparkSession)
     left, right = F.col(a), F.col(b)
-    first = (edges.filter(left.isNotNull() & right.isNotNull())
-                  .select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
-                  .distinct().checkpoint(eager=True))
-    links, rounds = first.filter("a < b"), []
-    while not links.isEmpty():
-        pointers = _pointers(links, seed=len(rounds))
+    links = written_table(edges.filter(left.isNotNull() & right.isNotNull())
+                               .select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
+                               .distinct(), "links")
+    rounds = []
+    while not rounds or not links.isEmpty():
+        pointers = written_table(_pointers(links, seed=len(rounds)), "pointers")
         rounds.append(pointers)
-        ends = links
         for end in ("a", "b"):
-            ends = (ends.join(pointers.withColumnRenamed("node", end), end)
-                        .drop(end).withColumnRenamed("to", end))
-        links = (ends.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                     .distinct().checkpoint(eager=True))
+            to = pointers.select(F.col("node").alias(end), F.col("to").alias("_to"))
+            links = links.join(to, end).drop(end).withColumnRenamed("_to", end)
+        links = written_table(links.filter("a <> b").distinct(), "links")
 
-    loops = first.filter("a = b").select(F.col("a").alias("node"), F.col("a").alias("to"))
-    if not rounds:
-        return loops.select("node", F.col("to").alias("component"))
-    roots = rounds[-1]
-    for pointers in reversed(rounds[:-1]):
-        later = roots.select(F.col("node").alias("to"), F.col("to").alias("root"))
-        roots = (pointers.join(later, "to", "left")
-                         .select("node", F.coalesce("root", "to").alias("to")).checkpoint(eager=True))
-    roots = roots.unionByName(loops.join(roots, "node", "left_anti")).checkpoint(eager=True)
-    smallest = roots.groupBy("to").agg(F.min("node").alias("component")).checkpoint(eager=True)
+    # A vertex that has no links in a later round stays where it points.
+    roots = rounds[0]
+    for pointers in rounds[1:]:
+        later = pointers.select(F.col("node").alias("to"), F.col("to").alias("root"))
+        roots = roots.join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
+    roots = written_table(roots, "roots")
+    smallest = written_table(roots.groupBy("to").agg(F.min("node").alias("component")), "components")
     return roots.join(smallest, "to").select("node", "component")
 
 
 def _pointers(links: DataFrame, seed: int) -> DataFrame:
-    """Where each vertex points after two steps towards earlier vertices of a random order."""
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionAll(
-        links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    rank = lambda c: F.struct(F.xxhash64(F.lit(seed), F.col(c)).alias("r"), F.col(c).alias("v"))
-    step = (both.groupBy("node").agg(F.min(rank("other")).alias("o"))
-                .select("node", F.least(F.col("o"), rank("node"))["v"].alias("to"))
-                .checkpoint(eager=True))
-    return (step.join(step.select(F.col("node").alias("to"), F.col("to").alias("next")), "to")
-                .select("node", F.col("next").alias("to")).checkpoint(eager=True))
+    """For each vertex the first of itself and its neighbours in a random order."""
+    def rank(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), F.col(end)).alias("r"), F.col(end).alias("v"))
+
+    both = links.selectExpr("inline(array(struct(a as node, b as other), struct(b as node, a as other)))")
+    return (both.groupBy("node").agg(F.min(rank("other")).alias("first"))
+                .select("node", F.least(F.col("first"), rank("node"))["v"].alias("to")))
 
 
 def components(edges: DataFrame, node: str = "node", value: str = "value") -> DataFrame:
@@ -73,9 +63,7 @@ def components(edges: DataFrame, node: str = "node", value: str = "value") -> Da
     ``edges`` holds one row per (node, value) link; a node that shares no value with another is
     its own component.
     """
-    checkpoint_root(edges.sparkSession)
-    links = (edges.select(F.col(node).alias("a"), F.col(value).alias("v")).dropDuplicates()
-                  .checkpoint(eager=True))
-    first = links.groupBy("v").agg(F.min("a").alias("b")).checkpoint(eager=True)
+    links = written_table(edges.select(F.col(node).alias("a"), F.col(value).alias("v")).dropDuplicates(), "values")
+    first = written_table(links.groupBy("v").agg(F.min("a").alias("b")), "first")
     return (connected_components(links.join(first, "v").select("a", "b"))
             .withColumnRenamed("node", node))

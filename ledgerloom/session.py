@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is written for: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed join partitions (one customer can own a large
@@ -62,10 +61,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the checkpoint root for one run of one job."""
+    """The path of a new folder under the checkpoint root for one run of one job; Spark makes it on writing."""
     root = checkpoint_root(spark)
-    sep = "" if root.endswith("/") else "/"
-    path = f"{root}{sep}{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    What led to it is computed once and never again, readers know its size, and joins on it can
+    split large partitions.
+    """
+    path = f"{fresh_work_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
