@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.matching import shared_key_links, similar_links
 from ledgerloom.llm.words import mix, shingle_sets
 from ledgerloom.operators.graph import connected_components
-from ledgerloom.session import checkpoint_root
+from ledgerloom.session import written_table
 
 _U = np.uint64
 
@@ -72,7 +72,6 @@ def join_similar(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100,
     texts have no runs, link with nothing and keep their own id. Repeated rows are all returned.
     Null ids never name a component unless all ids in it are null. Other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
     kind = dict(texts.dtypes)["doc_id"]
@@ -96,18 +95,17 @@ def join_similar(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100,
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("group"), pa.array(members, pa.binary())],
                                              ["id", "group", "members"])
 
-    described = texts.mapInArrow(describe, f"doc_id {kind}, row long, n_shingles long, set long").checkpoint(eager=True)
+    described = written_table(texts.mapInArrow(describe, f"doc_id {kind}, row long, n_shingles long, set long"), "described")
     groups = connected_components(shared_key_links(texts.select("text"), keys_of))
-    known = described.filter("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
-    known = known.checkpoint(eager=True)
+    known = written_table(described.filter("set is not null").groupBy("set")
+                                   .agg(F.min("row").alias("row"), F.min("doc_id").alias("first")), "sets")
     wanted = groups.join(known, groups["node"] == known["set"]).select("row", F.col("set").alias("id"), F.col("component").alias("group"))
-    sets = (texts.join(wanted, "row").select("row", "id", "group", "text").dropDuplicates(["row"])
-                 .select("id", "group", "text").mapInArrow(with_members, "id long, group long, members binary")
-                 .checkpoint(eager=True))
+    sets = written_table(texts.join(wanted, "row").dropDuplicates(["row"]).select("id", "group", "text")
+                              .mapInArrow(with_members, "id long, group long, members binary"), "members")
     linked = connected_components(similar_links(sets, num, den))
-    placed = (known.join(linked, known["set"] == linked["node"], "left")
-                   .select("set", "first", F.coalesce("component", "set").alias("component")).checkpoint(eager=True))
+    placed = written_table(known.join(linked, known["set"] == linked["node"], "left")
+                                .select("set", "first", F.coalesce("component", "set").alias("component")), "placed")
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = placed.join(smallest, "component").select("set", "component_id").checkpoint(eager=True)
+    named = written_table(placed.join(smallest, "component").select("set", "component_id"), "named")
     return (described.join(named, "set", "left")
                      .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

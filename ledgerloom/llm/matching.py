@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import written_table
+
 # Keys held by a task before they are sorted and sent.
 KEYS_HELD = 2_000_000
 # Sets on each side of a tile, and the width of the count vectors that bound their overlap.
@@ -144,7 +146,7 @@ def similar_links(sets: DataFrame, num: int, den: int) -> DataFrame:
     should be read from a written table. Small groups share tiles; a group of more than ``TILE``
     sets is cut into blocks, and every two blocks meet in a tile of their own.
     """
-    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size")).checkpoint(eager=True)
+    sizes = written_table(sets.groupBy("group").agg(F.count(F.lit(1)).alias("size")), "group-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     bins = 1 + 2 * total // TILE
     blocks = F.ceil(F.col("size") / TILE).cast("int")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import stored
+from ledgerloom.session import written_table
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -57,11 +57,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats:
     rows = docs.count()
     ranges = max(1, int(rows ** 0.5))
     sized = sized.withColumn("_range", F.floor((F.col("_key") / 2.0 ** 64 + 0.5) * ranges).cast("int"))
-    sums = stored(sized.groupBy("source", "_range").agg(F.sum("size").alias("_sum")), "mix-ranges")
+    sums = written_table(sized.groupBy("source", "_range").agg(F.sum("size").alias("_sum")), "mix-ranges")
     targets = source_targets(sums.groupBy("source").agg(F.sum("_sum").alias("source_size")), weights, repeats)
     earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     places = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
-    placed = stored(places.join(targets, places["source"].eqNullSafe(targets["source"]))
+    placed = written_table(places.join(targets, places["source"].eqNullSafe(targets["source"]))
                           .select(places["source"].alias("_source"), F.col("_range").alias("_place"), "_before", "source_size", "target"), "mix-places")
 
     within = Window.partitionBy("source", "_range").orderBy("_key", "size").rowsBetween(Window.unboundedPreceding, -1)

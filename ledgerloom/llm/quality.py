@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import stored
+from ledgerloom.session import written_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -69,7 +69,7 @@ def _measures() -> dict[str, Column]:
 def thresholds(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Per ``lang`` and ``source``: ``<measure>_low`` and ``<measure>_high`` for each adaptive measure."""
     base = _simple_counts(docs.select("lang", "source", text_col), text_col).filter("n_words >= 20")
-    sketches = stored(base.groupBy("lang", "source").agg(
+    sketches = written_table(base.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(k) for k, m in _measures().items()]), "quality-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in MEASURES]]
     wider = {"l": sketches.groupBy("lang").agg(*merged), "a": sketches.agg(*merged)}
@@ -101,7 +101,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     windows of 8, fails the base rules; the rest is judged by the thresholds of its group. Null
     languages and sources form groups of their own. Repeated rows are judged alike.
     """
-    limits = stored(thresholds(docs, text_col), "quality-limits")
+    limits = written_table(thresholds(docs, text_col), "quality-limits")
     counted = _repeated_words(_simple_counts(docs.drop(*(c for c in ADDED if c != text_col)), text_col)).drop("_words")
     within = [F.coalesce(m.between(F.col(f"{k}_low"), F.col(f"{k}_high")), F.lit(True)) for k, m in _measures().items()]
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)

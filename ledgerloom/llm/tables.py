@@ -1,18 +1,9 @@
-"""Reading the corpus tables and keeping intermediate ones in the cluster's shared folder."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import fresh_work_dir
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table once and read it back: nothing before it is computed again, and its size is known."""
-    path = f"{fresh_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

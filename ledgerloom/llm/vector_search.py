@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import stored
+from ledgerloom.session import written_table
 
 SHARD_ROWS, QUERY_ROWS, FAN_IN = 8192, 2048, 16
 
@@ -92,8 +92,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, scale: float = 256.0
     """
     named = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).filter("id is not null and vector is not null")
     asked = named(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-    blocks = stored(_packed(asked, QUERY_ROWS, scale), "query-blocks").select(F.col("dim").alias("qdim"), F.col("ids").alias("qids"), F.col("vectors").alias("qvectors"))
-    shards = stored(_packed(named(vectors), SHARD_ROWS, scale).withColumn("shard", F.monotonically_increasing_id()), "vector-shards")
+    blocks = written_table(_packed(asked, QUERY_ROWS, scale), "query-blocks").select(F.col("dim").alias("qdim"), F.col("ids").alias("qids"), F.col("vectors").alias("qvectors"))
+    shards = written_table(_packed(named(vectors), SHARD_ROWS, scale).withColumn("shard", F.monotonically_increasing_id()), "vector-shards")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
