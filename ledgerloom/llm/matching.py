@@ -46,27 +46,30 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[moved], nodes[label[moved]]
 
 
-def _owners_of_equal_keys(keys: np.ndarray, owners: np.ndarray):
-    """Sort by key; the first owner of each key, and links of the other owners to it."""
+def _owners_of_equal_keys(keys: np.ndarray, owners: np.ndarray, same: int = 0):
+    """Sort by key; the first owner of each key, and links of the other owners to it.
+
+    Owners that differ only in their last ``same`` bits are parts of one text and don't link.
+    """
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     new = np.concatenate(([True], keys[1:] != keys[:-1]))
     first = owners[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    other = owners != first
+    other = (owners >> np.uint64(same)) != (first >> np.uint64(same))
     return keys[new], owners[new], spanning_links(owners[other], first[other])
 
 
-def shared_key_links(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+def shared_key_links(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]], same: int = 0) -> DataFrame:
     """Links ``a``, ``b`` that connect all owners with an equal key.
 
     ``keys_of`` turns a record batch of ``rows`` into pairs of equally long uint64 arrays, keys
-    and owners.
+    and owners. Owners equal but for their last ``same`` bits don't link.
     """
     parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = pa.schema([("part", pa.int32()), ("linked", pa.bool_()), ("x", pa.binary()), ("y", pa.binary())])
 
     def packed(keys, owners):
-        keys, owners, (a, b) = _owners_of_equal_keys(np.concatenate(keys), np.concatenate(owners))
+        keys, owners, (a, b) = _owners_of_equal_keys(np.concatenate(keys), np.concatenate(owners), same)
         cuts = np.searchsorted(keys, (np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)))
         cuts = [0, *cuts.tolist(), len(keys)]
         out = [(p, False, keys[i:j].tobytes(), owners[i:j].tobytes())
@@ -91,7 +94,7 @@ def shared_key_links(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterab
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
         whole = lambda c, linked: np.frombuffer(b"".join(pdf.loc[pdf["linked"] == linked, c]), np.uint64)
-        _, _, (a, b) = _owners_of_equal_keys(whole("x", False), whole("y", False))
+        _, _, (a, b) = _owners_of_equal_keys(whole("x", False), whole("y", False), same)
         a, b = spanning_links(np.concatenate((a, whole("x", True))), np.concatenate((b, whole("y", True))))
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 

@@ -7,6 +7,7 @@ a group with few documents uses the next wider one. Everything is DataFrame expr
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,27 +38,32 @@ def _simple_counts(docs: DataFrame, text_col: str) -> DataFrame:
                 .drop("_lines"))
 
 
-def _repeated_words(counted: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``: words covered by a window of 8 words that the text has more than once.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, wherever the optimizer moves the expression."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words are in a window of 8 words that the text has more than once.
 
     Window hashes are made by joining neighbours three times: of 1, 2, then 4 words. Only texts
     with equal ones look for their places; the words covered follow from the gaps between them.
     """
-    out = counted.withColumn("_h", F.when(F.col("n_words") > WINDOW, F.transform("_words", lambda w: F.xxhash64(w))))
-    width = 1
-    while width < WINDOW:
-        ahead = F.lit(width)
-        out = out.withColumn("_h", F.transform(
-            F.slice("_h", 1, F.size("_h") - ahead), lambda h, i: F.xxhash64(h, F.col("_h")[i + ahead])))
-        width *= 2
-    same = F.size(F.array_distinct("_h")) < F.size("_h")
-    out = out.withColumn("_s", F.when(same, F.sort_array(F.transform("_h", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    beside = lambda e, i: F.coalesce(F.get("_s", i)["h"] == e["h"], F.lit(False))
-    out = out.withColumn("_p", F.sort_array(F.transform(
-        F.filter("_s", lambda e, i: beside(e, i - 1) | beside(e, i + 1)), lambda e: e["i"])))
-    gaps = F.transform("_p", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("_p", i + 1) - p, F.lit(WINDOW))))
-    covered = F.aggregate(gaps, F.lit(0), lambda a, b: a + b)
-    return out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("_h", "_s", "_p")
+    def joined(hashes: Column, width: int) -> Column:
+        return F.transform(F.slice(hashes, 1, F.size(hashes) - width), lambda h, i: F.xxhash64(h, hashes[i + width]))
+
+    def covered(hashes: Column) -> Column:
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        return _let(ordered, lambda s: _let(places(s), lambda p: F.aggregate(
+            F.transform(p, lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get(p, i + 1) - at, F.lit(WINDOW)))), F.lit(0), lambda x, y: x + y)))
+
+    def places(s: Column) -> Column:
+        same = lambda e, i: F.coalesce(F.get(s, i)["h"] == e["h"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(s, lambda e, i: same(e, i - 1) | same(e, i + 1)), lambda e: e["i"]))
+
+    windows = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: _let(joined(one, 1), lambda two: _let(
+        joined(two, 2), lambda four: _let(joined(four, 4), lambda eight: F.when(F.size(F.array_distinct(eight)) < F.size(eight), covered(eight))))))
+    return F.coalesce(F.when(F.size(words) > WINDOW, windows), F.lit(0)).cast("long")
 
 
 def _measures() -> dict[str, Column]:
@@ -102,7 +108,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     languages and sources form groups of their own. Repeated rows are judged alike.
     """
     limits = written_table(thresholds(docs, text_col), "quality-limits")
-    counted = _repeated_words(_simple_counts(docs.drop(*(c for c in ADDED if c != text_col)), text_col)).drop("_words")
+    counted = (_simple_counts(docs.drop(*(c for c in ADDED if c != text_col)), text_col)
+               .withColumn("n_repeat_words", _repeated_words(F.col("_words"))).drop("_words"))
     within = [F.coalesce(m.between(F.col(f"{k}_low"), F.col(f"{k}_high")), F.lit(True)) for k, m in _measures().items()]
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     return (counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")

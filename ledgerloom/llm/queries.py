@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.document_join import join_similar
 from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.passages import repeated_passages
 from ledgerloom.llm.quality import ADDED, judge_quality
 from ledgerloom.llm.sharding import place_rows
 from ledgerloom.llm.tables import table
+from ledgerloom.llm.token_ids import decode_bytes, encode_bytes_bpe, read_ranks
 from ledgerloom.llm.url_rules import UNWANTED_PHRASES, judge_urls, phrase_rule, site_rule
 from ledgerloom.llm.vector_search import nearest
 
@@ -51,3 +55,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     return judge_quality(table(spark, data_dir, "documents")).select("doc_id", *ADDED)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that a document with a smaller id has too."""
+    return repeated_passages(table(spark, data_dir, "documents")).drop("row")
+
+
+def byte_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = decode_bytes(encode_bytes_bpe(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
