@@ -13,9 +13,11 @@ from ledgerloom.llm.passages import repeated_passages
 from ledgerloom.llm.quality import ADDED, judge_quality
 from ledgerloom.llm.sharding import place_rows
 from ledgerloom.llm.tables import table
+from ledgerloom.llm.token_files import encode_words, read_tokens, write_tokens
 from ledgerloom.llm.token_ids import decode_bytes, encode_bytes_bpe, read_ranks
 from ledgerloom.llm.url_rules import UNWANTED_PHRASES, judge_urls, phrase_rule, site_rule
 from ledgerloom.llm.vector_search import nearest
+from ledgerloom.session import fresh_work_dir
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +70,12 @@ def byte_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_bytes(encode_bytes_bpe(table(spark, data_dir, "documents"), ranks), ranks)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's word-piece ids to token files, read them back and describe them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    path = fresh_work_dir(spark, "token-files")
+    write_tokens(encode_words(table(spark, data_dir, "documents"), vocabulary), path, end_id=1)
+    return read_tokens(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -28,7 +28,7 @@ _codec = pa.Codec("zstd", compression_level=1)
 
 def pack(values: np.ndarray) -> bytes:
     """An array of whole numbers as compressed bytes, one plane for each byte of a number."""
-    raw = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T) if len(values) else np.zeros(0, np.uint8)
+    raw = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T) if len(values) else np.zeros(0, np.uint8)
     return raw.size.to_bytes(8, "little") + _codec.compress(raw.tobytes(), asbytes=True)
 
 
