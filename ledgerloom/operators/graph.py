@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
                                .distinct(), "links")
     rounds = []
     while not rounds or not links.isEmpty():
-        pointers = written_table(_pointers(links, seed=len(rounds)), "pointers")
+        pointers = written_table(_pointers(links), "pointers")
         rounds.append(pointers)
         for end in ("a", "b"):
             to = pointers.select(F.col("node").alias(end), F.col("to").alias("_to"))
@@ -47,10 +47,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return roots.join(smallest, "to").select("node", "component")
 
 
-def _pointers(links: DataFrame, seed: int) -> DataFrame:
+def _pointers(links: DataFrame) -> DataFrame:
     """For each vertex the first of itself and its neighbours in a random order."""
     def rank(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), F.col(end)).alias("r"), F.col(end).alias("v"))
+        return F.struct(F.xxhash64(end).alias("r"), F.col(end).alias("v"))
 
     both = links.selectExpr("inline(array(struct(a as node, b as other), struct(b as node, a as other)))")
     return (both.groupBy("node").agg(F.min(rank("other")).alias("first"))
