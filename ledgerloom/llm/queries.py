@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.document_join import join_similar
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.passages import repeated_passages
+from ledgerloom.llm.perplexity import score_texts
 from ledgerloom.llm.quality import ADDED, judge_quality
 from ledgerloom.llm.sharding import place_rows
 from ledgerloom.llm.tables import table
@@ -79,3 +80,8 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_work_dir(spark, "token-files")
     write_tokens(encode_words(table(spark, data_dir, "documents"), vocabulary), path, end_id=1)
     return read_tokens(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a word model learnt from four fifths of them."""
+    return score_texts(table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
