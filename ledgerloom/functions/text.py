@@ -66,6 +66,7 @@ def as_text(c: str | Column, data_type: str) -> Column:
     if data_type == "double":
         # Below 1e7 the JVM's rendering is already the shortest round-trip form; above it
         # switches to exponent notation, so money-sized values are written out plainly.
-        plain = F.regexp_replace(c.cast("decimal(38,2)").cast("string"), "0$", "")
+        exact = c.cast("string").cast("decimal(38,10)").cast("string")
+        plain = F.regexp_replace(exact, r"(\.[0-9]+?)0*$", "$1")
         return F.when(F.abs(c) < 1e7, c.cast("string")).otherwise(plain)
     return c.cast("string")

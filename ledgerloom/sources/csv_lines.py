@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A field separator: a comma followed by an even number of quotes, i.e. not inside a quoted field.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quotes enclose it only when they are its first and last character.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 # Accepted spellings per type: bigint is an optional minus and digits; double a plain decimal
 # number; date a yyyy-MM-dd calendar date (checked again by the date parser).
 TYPE_PATTERNS = {
@@ -41,7 +41,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of raw text (enclosing quotes removed)."""
-    return F.transform(F.split(line, SEPARATOR_PATTERN, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1)), _unquote)
 
 
 def typed(raw: Column, data_type: str) -> Column:

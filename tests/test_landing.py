@@ -9,6 +9,8 @@ import re
 
 import pandas as pd
 
+from ledgerloom.functions import text
+from ledgerloom.sources import csv_lines
 from ledgerloom.plans import bank, landing
 
 TYPE_RE = {"bigint": re.compile(r"-?[0-9]+"), "double": re.compile(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)"),
@@ -145,3 +147,17 @@ def test_malformed_and_fail_rule_match_python(spark, data_root):
         assert got_bad == want_bad
         got_files = {r.file_name: [r.data_rows, r.violations] for r in landing.fail_rule_check(spark, data_dir).collect()}
         assert got_files == files
+
+
+def test_quotes_inside_unquoted_fields(spark):
+    # Made-up lines: a quote is special only when it encloses the whole field.
+    lines = ['1,2,5" pipe,10.5,', '1,a "b" c,"x, y","say ""hi""",z', '"open,2', '', '"",,""']
+    want = [["1", "2", '5" pipe', "10.5", ""], ["1", 'a "b" c', "x, y", 'say "hi"', "z"], ['"open', "2"], [""], ["", "", ""]]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = df.select("i", csv_lines.split_fields(df["line"]).alias("f")).orderBy("i").collect()
+    assert [r.f for r in got] == want
+
+
+def test_long_amounts_keep_their_digits(spark):
+    df = spark.createDataFrame([(12345678.125,), (20000000.0,), (-12345678.5,), (1.25,)], "x double")
+    assert [r[0] for r in df.select(text.as_text("x", "double")).collect()] == ["12345678.125", "20000000.0", "-12345678.5", "1.25"]
