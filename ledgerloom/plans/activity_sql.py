@@ -92,3 +92,17 @@ STATUS_TRANSITIONS_SQL = over_layers(
     "FROM (SELECT customer_id, lag(status) OVER (PARTITION BY customer_id ORDER BY __START_AT) AS from_status, "
     "status AS to_status, row_number() OVER (PARTITION BY customer_id ORDER BY __START_AT) AS n "
     "FROM customer_history_scd2) WHERE n > 1 AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2")
+
+# The watermark of each delivered file is a window over the files delivered before it.
+DAILY_TXN_TOTALS_STREAM_SQL = over_layers(""", lines AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no) AS rn_l
+                         FROM silver_transactions) WHERE rn_l = 1),
+files AS (SELECT file_modified_at, file_name, max(txn_date) AS fmax FROM lines GROUP BY 1, 2),
+marks AS (SELECT file_modified_at, file_name,
+                 max(fmax) OVER (ORDER BY file_modified_at, file_name
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 30 DAY AS wm
+          FROM files)
+SELECT txn_date, txn_direction, count(*) AS txn_count,
+       CAST(sum(CAST(txn_amount AS DECIMAL(18,2))) AS DOUBLE) AS amount
+FROM lines JOIN marks USING (file_modified_at, file_name)
+WHERE wm IS NULL OR txn_date >= CAST(wm AS DATE)
+GROUP BY 1, 2""")

@@ -134,23 +134,25 @@ def customer_detail_page(spark: SparkSession, data_dir: str, page: int = 3) -> D
                .select("position", *DETAIL_COLUMNS))
 
 
-def _views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dashboard_views")
+def dashboard_view_kpis(spark: SparkSession, data_dir: str, views_dir: str | None = None) -> DataFrame:
+    """Headline figures for every saved view, its selections applied together.
 
-
-def dashboard_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures for every saved view, its selections applied together."""
-    views = _views(spark, data_dir)
+    ``views_dir`` holds the saved views where they lie apart from the flow's tables.
+    """
+    views = read_table(spark, views_dir or data_dir, "dashboard_views")
     per_view = facets.view_aggregates(_summary(spark, data_dir), views, "view_id",
                                       FILTER_DIMENSIONS, kpi_aggregates())
     return (views.select("view_id").join(per_view, "view_id", "left")
                  .select("view_id", *kpi_columns()))
 
 
-def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every saved view and filter: the rows each value would show under the other selections."""
-    return facets.facet_counts(_summary(spark, data_dir), _views(spark, data_dir), "view_id",
-                               FILTER_DIMENSIONS)
+def filter_facets(spark: SparkSession, data_dir: str, views_dir: str | None = None) -> DataFrame:
+    """For every saved view and filter: the rows each value would show under the other selections.
+
+    ``views_dir`` holds the saved views where they lie apart from the flow's tables.
+    """
+    views = read_table(spark, views_dir or data_dir, "dashboard_views")
+    return facets.facet_counts(_summary(spark, data_dir), views, "view_id", FILTER_DIMENSIONS)
 
 
 def customer_segments_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.operators import cdc, quality
 from ledgerloom.plans import bank, streams
-from ledgerloom.plans.layers import (CUSTOMER_HISTORY_COLUMNS, GOLD_JOIN_COLUMNS, SUMMARY_COLUMNS,
-                                     TXN_HISTORY_COLUMNS, customer_summary)
+from ledgerloom.plans.layers import (CUSTOMER_HISTORY_COLUMNS, GOLD_JOIN_COLUMNS, LANDING_FOLDERS,
+                                     SUMMARY_COLUMNS, TXN_HISTORY_COLUMNS, customer_summary)
 from ledgerloom.session import fresh_work_dir
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import storage
@@ -115,7 +116,8 @@ def refresh_gold(spark: SparkSession, customers: DataFrame, txn_history: DataFra
     """Rebuild both gold tables from the dimension tables, replacing the previous ones."""
     current = cdc.current(txn_history).select(*TXN_HISTORY_COLUMNS)
     _write(customers.join(current, "customer_id", "inner").select(*GOLD_JOIN_COLUMNS), t.gold_join)
-    _write(customer_summary(customers, current), t.gold_summary)
+    # The written join holds every current transaction of these customers, so the history is built once.
+    _write(customer_summary(customers, spark.read.parquet(t.gold_join)), t.gold_summary)
 
 
 def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -129,36 +131,31 @@ def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def record_audits(spark: SparkSession, t: FlowTables, paths: dict[str, str] | None = None) -> None:
+def record_audits(spark: SparkSession, t: FlowTables, tables: dict[str, DataFrame] | None = None) -> None:
     """Per-rule passed and failed counts, and the row count of every table.
 
-    ``paths`` replaces table locations that differ from the full-pass layout (the landing
-    folders and dimension tables of incremental runs).
+    ``tables`` gives those that an incremental run keeps elsewhere (landing and dimensions).
     """
     read = spark.read.parquet
     metrics = (quality.rule_metrics(read(t.customer_evaluated), bank.CUSTOMER_RULES, "customers")
                .unionByName(quality.rule_metrics(read(t.txn_evaluated), bank.TXN_RULES, "transactions")))
     _write(metrics, t.expectations)
-    names = {"customer_landing": t.customer_landing, "customer_bronze": t.customer_bronze,
-             "customer_quarantine": t.customer_quarantine, "customer_silver": t.customer_silver,
-             "customer_scd1": t.customer_scd1, "txn_landing": t.txn_landing,
-             "txn_bronze": t.txn_bronze, "txn_quarantine": t.txn_quarantine,
-             "txn_silver": t.txn_silver, "txn_scd2": t.txn_scd2, "gold_join": t.gold_join,
-             "gold_summary": t.gold_summary}
-    names.update(paths or {})
-    counts = None
-    for name, path in names.items():
-        table = _read_if_written(spark, path)
+    tables = tables or {}
+
+    def counted(name: str, **counts) -> DataFrame:
+        table = tables[name] if name in tables else _read_if_written(spark, getattr(t, name))
         if table is None:
-            one = spark.createDataFrame([(name, 0)], "dataset string, row_count bigint")
-        else:
-            one = (table.agg(F.count(F.lit(1)).alias("row_count"))
-                        .select(F.lit(name).alias("dataset"), "row_count"))
-        counts = one if counts is None else counts.unionByName(one)
-    current = (read(names["txn_scd2"]).filter(F.col(cdc.END).isNull())
-               .agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit("txn_current").alias("dataset"), "row_count"))
-    _write(counts.unionByName(current), t.row_counts)
+            return spark.createDataFrame([(n, 0) for n in counts], "dataset string, row_count bigint")
+        pairs = [F.struct(F.lit(n).alias("dataset"), c.alias("row_count")) for n, c in counts.items()]
+        return table.agg(F.array(*pairs).alias("counts")).select(F.inline("counts"))
+
+    rows = F.count(F.lit(1))
+    counts = counted("txn_scd2", txn_scd2=rows, txn_current=F.count_if(F.col(cdc.END).isNull()))
+    for name in ("customer_landing", "customer_bronze", "customer_quarantine", "customer_silver",
+                 "customer_scd1", "txn_landing", "txn_bronze", "txn_quarantine", "txn_silver",
+                 "gold_join", "gold_summary"):
+        counts = counts.unionByName(counted(name, **{name: rows}))
+    _write(counts, t.row_counts)
 
 
 # Incremental runs --------------------------------------------------------------------------
@@ -169,13 +166,20 @@ def _append_partition(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy(BATCH).parquet(path))
 
 
+def _stored_batch(like: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The rows of one micro-batch as stored; a batch without rows has left no file to infer columns from."""
+    schema = StructType([*like.schema.fields, StructField(BATCH, LongType())])
+    rows = storage.read_or_empty(like.sparkSession, path, schema)
+    return rows.filter(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 class CustomerBatches:
     """``foreachBatch`` sink taking landed customer rows through bronze, silver and the dimensions."""
 
-    def __init__(self, t: FlowTables, work: str, as_of: dt.date, buckets: int = streams.DEFAULT_BUCKETS):
+    def __init__(self, t: FlowTables, work: str, as_of: dt.date):
         self.t, self.as_of = t, as_of
-        self.scd1 = streams.customer_upsert(work, buckets)
-        self.history = streams.customer_history_merge(work, buckets)
+        self.scd1 = streams.customer_upsert(work)
+        self.history = streams.customer_history_merge(work)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -186,13 +190,12 @@ class CustomerBatches:
             quality.check_fail_rules(clean, bank.CUSTOMER_RULES, f"customer micro-batch {batch_id}")
             evaluated = _evaluate(clean, bank.CUSTOMER_RULES)
             _append_partition(evaluated, self.t.customer_evaluated, batch_id)
-            stored = batch.sparkSession.read.parquet(self.t.customer_evaluated).filter(F.col(BATCH) == batch_id)
-            bronze, quarantine = _split(stored.drop(BATCH))
+            bronze, quarantine = _split(_stored_batch(evaluated, self.t.customer_evaluated, batch_id))
             _append_partition(bronze, self.t.customer_bronze, batch_id)
             _append_partition(quarantine, self.t.customer_quarantine, batch_id)
             silver = bank.enrich_customers(bronze, self.as_of)
             _append_partition(silver, self.t.customer_silver, batch_id)
-            silver = batch.sparkSession.read.parquet(self.t.customer_silver).filter(F.col(BATCH) == batch_id)
+            silver = _stored_batch(silver, self.t.customer_silver, batch_id)
             self.scd1.merge(silver, batch_id)
             self.history.merge(silver, batch_id)
         finally:
@@ -202,9 +205,9 @@ class CustomerBatches:
 class TransactionBatches:
     """``foreachBatch`` sink taking landed transaction rows through bronze, silver and history."""
 
-    def __init__(self, t: FlowTables, work: str, buckets: int = streams.DEFAULT_BUCKETS):
+    def __init__(self, t: FlowTables, work: str):
         self.t = t
-        self.history = streams.transaction_history_merge(work, buckets)
+        self.history = streams.transaction_history_merge(work)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -215,13 +218,12 @@ class TransactionBatches:
             quality.check_fail_rules(clean, bank.TXN_RULES, f"transaction micro-batch {batch_id}")
             evaluated = _evaluate(clean, bank.TXN_RULES)
             _append_partition(evaluated, self.t.txn_evaluated, batch_id)
-            stored = batch.sparkSession.read.parquet(self.t.txn_evaluated).filter(F.col(BATCH) == batch_id)
-            bronze, quarantine = _split(stored.drop(BATCH))
+            bronze, quarantine = _split(_stored_batch(evaluated, self.t.txn_evaluated, batch_id))
             _append_partition(bronze, self.t.txn_bronze, batch_id)
             _append_partition(quarantine, self.t.txn_quarantine, batch_id)
             silver = bank.enrich_transactions(bronze)
             _append_partition(silver, self.t.txn_silver, batch_id)
-            silver = batch.sparkSession.read.parquet(self.t.txn_silver).filter(F.col(BATCH) == batch_id)
+            silver = _stored_batch(silver, self.t.txn_silver, batch_id)
             self.history.merge(silver, batch_id)
         finally:
             batch.unpersist()
@@ -237,9 +239,8 @@ def run_incremental(spark: SparkSession, customer_landing: str, txn_landing: str
     """
     t = FlowTables(root)
     work = storage.join_path(root, "_dims")
-    buckets = streams.dimension_buckets(spark)
-    customers = CustomerBatches(t, work, as_of, buckets)
-    txns = TransactionBatches(t, work, buckets)
+    customers = CustomerBatches(t, work, as_of)
+    txns = TransactionBatches(t, work)
     c_sink = customer_sink(customers) if customer_sink else customers
     x_sink = txn_sink(txns) if txn_sink else txns
     c_schema = spark.read.parquet(customer_landing).schema
@@ -248,26 +249,18 @@ def run_incremental(spark: SparkSession, customer_landing: str, txn_landing: str
                   storage.join_path(root, "_checkpoints", "customers"))
     run_available(read_table_stream(spark, txn_landing, x_schema, max_files), x_sink,
                   storage.join_path(root, "_checkpoints", "transactions"))
-    if refresh_incremental_gold(spark, t):
-        record_audits(spark, t, {"customer_landing": customer_landing, "txn_landing": txn_landing,
-                                 "customer_scd1": customers.scd1.target,
-                                 "txn_scd2": txns.history.history_path})
+    landing = {"customer_landing": customer_landing, "txn_landing": txn_landing}
+    _write(spark.createDataFrame(list(landing.items()), "dataset string, path string"),
+           storage.join_path(root, LANDING_FOLDERS))
+    if customers.scd1.table.is_empty(spark) or txns.history.table.is_empty(spark):
+        return t
+    dimensions = {"customer_scd1": customers.scd1.read(spark), "txn_scd2": txns.history.read(spark)}
+    refresh_gold(spark, dimensions["customer_scd1"].select(*bank.CUSTOMER_DIM_COLUMNS),
+                 dimensions["txn_scd2"], t)
+    record_audits(spark, t, dimensions | {n: spark.read.parquet(p) for n, p in landing.items()})
     return t
 
 
-def refresh_incremental_gold(spark: SparkSession, t: FlowTables) -> bool:
-    """Rebuild the gold tables from the streamed dimension tables; False while they are empty."""
-    work = storage.join_path(t.root, "_dims")
-    customers_path = streams.customer_upsert(work).target
-    history_path = streams.transaction_history_merge(work).history_path
-    if not (storage.exists(spark, customers_path) and storage.exists(spark, history_path)):
-        return False
-    customers = spark.read.parquet(customers_path).select(*bank.CUSTOMER_DIM_COLUMNS)
-    history = spark.read.parquet(history_path).select(*TXN_HISTORY_COLUMNS)
-    refresh_gold(spark, customers, history, t)
-    return True
-
-
 def gold_summary_of(spark: SparkSession, t: FlowTables) -> DataFrame:
     return spark.read.parquet(t.gold_summary).select(*SUMMARY_COLUMNS)
 
@@ -278,3 +271,21 @@ def bank_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     t = run_full(spark, read_table(spark, data_dir, "customer_feed"),
                  read_table(spark, data_dir, "txn_feed"), root)
     return gold_summary_of(spark, t)
+
+
+def bank_incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow run over landing folders in micro-batches, each file once; returns the gold summary.
+
+    The feeds are landed as files of consecutive deliveries. A second run finds no new file and
+    changes nothing, as after a schedule that fires without a delivery.
+    """
+    work = fresh_work_dir(spark, "bank-incremental")
+    folders = []
+    for name in ("customer_feed", "txn_feed"):
+        folders.append(storage.join_path(work, "landing", name))
+        (read_table(spark, data_dir, name).repartitionByRange("file_modified_at", "file_name")
+         .write.parquet(folders[-1]))
+    for _ in range(2):
+        t = run_incremental(spark, *folders, storage.join_path(work, "tables"),
+                            max_files=streams.FILES_PER_BATCH)
+    return gold_summary_of(spark, t)

@@ -38,6 +38,9 @@ SUMMARY_COLUMNS = SUMMARY_KEYS + ["account_count", "txn_count", "total_credit",
                                   "avg_txn_amount", "first_txn_date", "last_txn_date",
                                   "channels_used"]
 
+# Table of an incremental run's root that names the folders its landed rows lie in.
+LANDING_FOLDERS = "landing_folders"
+
 
 def transaction_measures(txns: DataFrame, keys: list[str]) -> DataFrame:
     """The eight per-customer measures over (current) transactions, grouped by ``keys``.
@@ -194,29 +197,41 @@ class WrittenFlow(BankFlow):
 
     Reports then scan the written gold and dimension tables instead of rebuilding them from the
     landed feeds. Tables of an incremental run carry a micro-batch partition column, which is
-    dropped; its dimension tables live under ``_dims``.
+    dropped; its dimension tables live under ``_dims`` and its landed rows where they were landed.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = bank.AS_OF):
         super().__init__(spark, root, as_of)
         self.root = root
 
-    def _read(self, *names: str) -> DataFrame:
+    def _has(self, name: str) -> bool:
+        from ledgerloom.streaming import storage
+        return storage.exists(self.spark, storage.join_path(self.root, name))
+
+    def _read(self, name: str) -> DataFrame:
+        from ledgerloom.streaming import storage
+        return self.spark.read.parquet(storage.join_path(self.root, name)).drop("__batch")
+
+    def _landed(self, name: str) -> DataFrame:
+        if self._has(name):
+            return self._read(name)
+        folder = self._read(LANDING_FOLDERS).filter(F.col("dataset") == name).first()["path"]
+        return self.spark.read.parquet(folder)
+
+    def _dimension(self, name: str, sink: str) -> DataFrame:
+        from ledgerloom.plans import streams
         from ledgerloom.streaming import storage
-        for name in names:
-            path = storage.join_path(self.root, *name.split("/"))
-            if storage.exists(self.spark, path):
-                df = self.spark.read.parquet(path)
-                return df.drop(*[c for c in df.columns if c in ("__batch", "__bucket")])
-        raise FileNotFoundError(f"none of {names} under {self.root}")
+        if self._has(name):
+            return self._read(name)
+        return getattr(streams, sink)(storage.join_path(self.root, "_dims")).read(self.spark)
 
     @cached_property
     def customer_feed(self) -> DataFrame:
-        return self._read("customer_landing").select(*bank.landing_columns(bank.CUSTOMER_FIELDS))
+        return self._landed("customer_landing").select(*bank.landing_columns(bank.CUSTOMER_FIELDS))
 
     @cached_property
     def txn_feed(self) -> DataFrame:
-        return self._read("txn_landing").select(*bank.landing_columns(bank.TXN_FIELDS))
+        return self._landed("txn_landing").select(*bank.landing_columns(bank.TXN_FIELDS))
 
     @cached_property
     def bronze_customers(self) -> DataFrame:
@@ -244,15 +259,17 @@ class WrittenFlow(BankFlow):
 
     @cached_property
     def customers_scd1(self) -> DataFrame:
-        return self._read("customer_scd1", "_dims/customers_scd1").select(*bank.CUSTOMER_DIM_COLUMNS)
+        return self._dimension("customer_scd1", "customer_upsert").select(*bank.CUSTOMER_DIM_COLUMNS)
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        return self._read("customer_scd2", "_dims/customer_history_scd2").select(*CUSTOMER_HISTORY_COLUMNS)
+        return (self._dimension("customer_scd2", "customer_history_merge")
+                    .select(*CUSTOMER_HISTORY_COLUMNS))
 
     @cached_property
     def transactions_scd2(self) -> DataFrame:
-        return self._read("txn_scd2", "_dims/transactions_scd2").select(*TXN_HISTORY_COLUMNS)
+        return (self._dimension("txn_scd2", "transaction_history_merge")
+                    .select(*TXN_HISTORY_COLUMNS))
 
     @cached_property
     def gold_customer_transactions(self) -> DataFrame:

@@ -1,15 +1,15 @@
 """Restartable streaming upserts into slowly changing dimension tables.
 
-Ranking windows are not allowed on streams, so each micro-batch is merged with the batch
-operators of ``ledgerloom.operators.cdc`` inside ``foreachBatch``:
+Ranking windows are not allowed on streams, so each micro-batch goes through ``foreachBatch``.
+A batch stores its own rows and nothing else (see ``storage.ChangeTable``); the batch operators
+of ``ledgerloom.operators.cdc`` build the dimension from the stored rows when it is read:
 
-* ``KeyedUpsert`` (type 1) keeps the row with the greatest sequence per key and stores that
-  sequence in hidden ``__seq*`` columns, so an older row arriving late changes nothing.
-* ``HistoryMerge`` (type 2) keeps the uncollapsed change rows (one per key and sequence value)
-  and rebuilds the history of the touched buckets from them, so a late row of an earlier
-  sequence splits the version it falls in.
+* ``KeyedUpsert`` (type 1) gives the row with the greatest sequence per key, so an older row
+  arriving late changes nothing.
+* ``HistoryMerge`` (type 2) keeps one row per key and sequence value and walks them in order, so
+  a late row of an earlier sequence splits the version it falls in.
 
-Both are idempotent: replaying a micro-batch after a failure leaves the tables unchanged.
+Replaying a micro-batch after a failure leaves the tables unchanged.
 """
 
 from __future__ import annotations
@@ -21,93 +21,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import cdc
-from ledgerloom.streaming import storage
-
-DEFAULT_BUCKETS = 16
+from ledgerloom.streaming.storage import ChangeTable
 
 
 class KeyedUpsert:
-    """``foreachBatch`` sink keeping the latest row per key in a bucketed Parquet table."""
+    """``foreachBatch`` sink keeping the latest row per key."""
 
-    def __init__(self, target: str, staging: str, keys: Sequence[str], sequence: Sequence[str],
-                 columns: Sequence[str], buckets: int = DEFAULT_BUCKETS):
-        self.target, self.staging = target, staging
+    def __init__(self, root: str, keys: Sequence[str], sequence: Sequence[str], columns: Sequence[str]):
+        self.table = ChangeTable(root)
         self.keys, self.sequence = list(keys), list(sequence)
         self.columns = [c for c in columns if c not in self.keys]
-        self.buckets = buckets
         self.seq_names = [f"__seq{i}" for i in range(len(self.sequence))]
 
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        return batch.select(*self.keys, *self.columns,
-                            *[F.col(c).alias(n) for c, n in zip(self.sequence, self.seq_names)],
-                            storage.bucket_of(self.keys, self.buckets).alias(storage.BUCKET))
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return cdc.latest_per_key(rows, self.keys, self.seq_names)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = cdc.latest_per_key(self._shape(batch), self.keys, self.seq_names).persist()
-        try:
-            touched = storage.touched_buckets(latest)
-            if not touched:
-                return
-            stored = storage.read_buckets(spark, self.target, latest.schema, touched)
-            merged = cdc.latest_per_key(latest.unionByName(stored), self.keys, self.seq_names)
-            storage.replace_buckets(merged, self.target,
-                                    storage.join_path(self.staging, f"batch={batch_id}"))
-        finally:
-            latest.unpersist()
+        rows = batch.select(*self.keys, *self.columns,
+                            *[F.col(c).alias(n) for c, n in zip(self.sequence, self.seq_names)])
+        self.table.append(self._latest(rows), batch_id)
+        self.table.compact(batch.sparkSession, self._latest)
 
     __call__ = merge
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table without the hidden sequence and bucket columns."""
-        df = spark.read.parquet(self.target)
-        return df.select(*self.keys, *self.columns)
+        """The current table without the hidden sequence columns."""
+        return self._latest(self.table.read(spark)).select(*self.keys, *self.columns)
 
 
 class HistoryMerge:
-    """``foreachBatch`` sink maintaining a type 2 history table and its change rows."""
+    """``foreachBatch`` sink keeping the version history of each key."""
 
-    def __init__(self, history_path: str, changes_path: str, staging: str, keys: Sequence[str],
-                 sequence_value: str, tie_breakers: Sequence[str], value_columns: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS):
-        self.history_path, self.changes_path, self.staging = history_path, changes_path, staging
+    def __init__(self, root: str, keys: Sequence[str], sequence_value: str,
+                 tie_breakers: Sequence[str], value_columns: Sequence[str]):
+        self.table = ChangeTable(root)
         self.keys, self.sequence_value = list(keys), sequence_value
         self.tie_breakers, self.value_columns = list(tie_breakers), list(value_columns)
-        self.buckets = buckets
 
-    def _shape(self, batch: DataFrame) -> DataFrame:
-        return batch.select(*self.keys, *self.value_columns, self.sequence_value, *self.tie_breakers,
-                            storage.bucket_of(self.keys, self.buckets).alias(storage.BUCKET))
+    def _distinct_changes(self, rows: DataFrame) -> DataFrame:
+        return cdc.last_per_sequence_value(rows, self.keys, self.sequence_value, self.tie_breakers)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = cdc.last_per_sequence_value(self._shape(batch), self.keys, self.sequence_value,
-                                           self.tie_breakers).persist()
-        try:
-            self._merge(spark, rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _merge(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        touched = storage.touched_buckets(rows)
-        if not touched:
-            return
-        stored = storage.read_buckets(spark, self.changes_path, rows.schema, touched)
-        changes = cdc.last_per_sequence_value(rows.unionByName(stored), self.keys,
-                                              self.sequence_value, self.tie_breakers)
-        storage.replace_buckets(changes, self.changes_path,
-                                storage.join_path(self.staging, f"changes-{batch_id}"))
-        staged = storage.read_buckets(spark, self.changes_path, rows.schema, touched)
-        hist = cdc.history(staged, self.keys, self.sequence_value, self.tie_breakers,
-                           self.value_columns)
-        hist = hist.withColumn(storage.BUCKET, storage.bucket_of(self.keys, self.buckets))
-        storage.replace_buckets(hist, self.history_path,
-                                storage.join_path(self.staging, f"history-{batch_id}"))
+        rows = batch.select(*self.keys, *self.value_columns, self.sequence_value, *self.tie_breakers)
+        self.table.append(self._distinct_changes(rows), batch_id)
+        self.table.compact(batch.sparkSession, self._distinct_changes)
 
     __call__ = merge
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.history_path).drop(storage.BUCKET)
+        """Every version of each key with the interval it was valid in."""
+        return cdc.history(self.table.read(spark), self.keys, self.sequence_value, self.tie_breakers,
+                           self.value_columns)
 
 
 def read_table_stream(spark: SparkSession, path: str, schema, max_files: int | None = 1) -> DataFrame:

@@ -43,8 +43,8 @@ def test_keyed_upsert_is_order_and_boundary_free(spark, case):
     raw, cuts, order = case
     rows = _rows(raw)
     work = tempfile.mkdtemp(prefix="ledgerloom-prop-")
-    sink = KeyedUpsert(os.path.join(work, "t"), os.path.join(work, "s"), ["k"],
-                       ["file_modified_at", "file_name", "line_no"], ["k", "v"], buckets=3)
+    sink = KeyedUpsert(os.path.join(work, "t"), ["k"],
+                       ["file_modified_at", "file_name", "line_no"], ["k", "v"])
     for i, batch in enumerate(_batches(rows, cuts, order)):
         sink(spark.createDataFrame(batch, SCHEMA), i)
     want = cdc.latest_per_key(spark.createDataFrame(rows, SCHEMA), ["k"],
@@ -59,8 +59,7 @@ def test_history_merge_is_order_and_boundary_free(spark, case):
     raw, cuts, order = case
     rows = _rows(raw)
     work = tempfile.mkdtemp(prefix="ledgerloom-prop-")
-    sink = HistoryMerge(os.path.join(work, "h"), os.path.join(work, "c"), os.path.join(work, "s"),
-                        ["k"], "file_modified_at", ["file_name", "line_no"], ["v"], buckets=3)
+    sink = HistoryMerge(os.path.join(work, "h"), ["k"], "file_modified_at", ["file_name", "line_no"], ["v"])
     for i, batch in enumerate(_batches(rows, cuts, order)):
         sink(spark.createDataFrame(batch, SCHEMA), i)
     want = cdc.history(spark.createDataFrame(rows, SCHEMA), ["k"], "file_modified_at",
