@@ -62,7 +62,7 @@ def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], li
             ids, texts = held.column("doc_id").combine_chunks(), held.column("text").combine_chunks()
             for row, data, at in text_groups(prepare(texts) if prepare else texts, BLOCK_BYTES):
                 starts, ends = split(data, at)
-                hashes = span_hashes(data, starts, ends)
+                hashes = _piece_hashes(data, starts, ends)
                 distinct, where, place, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
                 order = np.argsort(-count, kind="stable").astype(np.uint32)  # frequent pieces get small numbers
                 rank = np.empty(len(order), np.uint32)
@@ -123,7 +123,7 @@ def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], li
 
 
 def _piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 2_000_000) -> np.ndarray:
-    """Hashes of adjoining spans, worked on in parts of about ``step`` bytes."""
+    """Hashes of spans in order, worked on in parts of about ``step`` bytes to keep memory low."""
     out, i = [np.zeros(0, np.uint64)], 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + step, "right")))
