@@ -23,7 +23,7 @@ from ledgerloom.llm.words import gather, span_hashes, text_groups
 
 BLOCK_BYTES = 8_000_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_codec = pa.Codec("zstd", compression_level=1)
+_codec = pa.Codec("zstd", compression_level=5)
 
 
 def pack(values: np.ndarray) -> bytes:
