@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,38 +45,48 @@ def take_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
 
 
 def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], list[list[int]]]], split=pieces_with_spaces,
-                 prepare: Callable[[pa.Array], pa.Array] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 prepare: Callable[[pa.Array], pa.Array] | None = None, id_col: str = "doc_id", text_col: str = "text",
+                 split_twice: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit numbers) of every text.
 
     ``encoder()`` is called on an executor and returns a function from pieces to their ids;
     ``split`` finds the pieces, ``prepare`` changes the texts first. A null or empty text has no
     ids. Repeated rows and null doc_ids (a long) are kept; other columns are ignored.
+
+    The order of the pieces passes through both exchanges. With ``split_twice`` it skips the first
+    one, for the price of splitting the texts again: about a third less data. ``docs`` must then
+    give its rows in the same order each time, as a stored table does; if not, the job fails.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "part int, block long, first long, a binary, b binary, c binary, d binary"
     arrow = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("first", pa.int64()), *[(c, pa.binary()) for c in "abcd"]])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+    def send(batches: Iterator[pa.RecordBatch], heads: bool = True, pieces: bool = True) -> Iterator[pa.RecordBatch]:
+        block = None
         for held in gather(batches, BLOCK_BYTES):
+            block = held.column("slice")[0].as_py() << 32 if block is None else block
             ids, texts = held.column("doc_id").combine_chunks(), held.column("text").combine_chunks()
             for row, data, at in text_groups(prepare(texts) if prepare else texts, BLOCK_BYTES):
                 starts, ends = split(data, at)
                 hashes = _piece_hashes(data, starts, ends)
                 distinct, where, place, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-                order = np.argsort(-count, kind="stable").astype(np.uint32)  # frequent pieces get small numbers
-                rank = np.empty(len(order), np.uint32)
-                rank[order] = np.arange(len(order), dtype=np.uint32)
-                own = ids[row: row + len(at) - 1]
-                rows = [(block % parts, block, -1, pack(rank[place]), pack(order), pack(np.diff(np.searchsorted(starts, at)).astype(np.uint32)),
-                         np.asarray(own.fill_null(0)).astype(np.int64).tobytes() + np.asarray(own.is_null()).tobytes())]
-                sizes = (ends - starts)[where]
-                cuts = [0, *np.searchsorted(distinct, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)).tolist(), len(distinct)]
-                for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    if j > i:
-                        letters = take_spans(data, starts[where[i:j]], sizes[i:j])
-                        rows.append((p, block, i, pack(letters), pack(sizes[i:j].astype(np.uint32)), None, None))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), arrow.types)], schema=arrow)
+                rows = []
+                if heads:
+                    order = np.argsort(-count, kind="stable").astype(np.uint32)  # frequent pieces get small numbers
+                    rank = np.empty(len(order), np.uint32)
+                    rank[order] = np.arange(len(order), dtype=np.uint32)
+                    own = ids[row: row + len(at) - 1]
+                    rows.append((block % parts, block, -1, pack(rank[place]), pack(order), pack(np.diff(np.searchsorted(starts, at)).astype(np.uint32)),
+                                 distinct.sum(dtype=np.uint64).tobytes() + np.asarray(own.fill_null(0)).astype(np.int64).tobytes() + np.asarray(own.is_null()).tobytes()))
+                if pieces:
+                    sizes = (ends - starts)[where]
+                    cuts = [0, *np.searchsorted(distinct, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)).tolist(), len(distinct)]
+                    for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
+                        if j > i:
+                            letters = take_spans(data, starts[where[i:j]], sizes[i:j])
+                            rows.append((p, block, i, pack(letters), pack(sizes[i:j].astype(np.uint32)), None, distinct[i:j].sum(dtype=np.uint64).tobytes()))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), arrow.types)], schema=arrow)
                 block += 1
 
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -105,6 +115,9 @@ def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], li
     def place_back(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("first")
         head, rest = pdf.iloc[0], pdf.iloc[1:]
+        whole, docs_of = head["d"][:8], head["d"][8:]
+        if head["first"] >= 0 or whole != np.frombuffer(b"".join(rest["d"]), np.uint64).sum(dtype=np.uint64).tobytes():
+            raise ValueError("the rows to encode changed their order between two reads; write them to a table first")
         order, n_pieces = unpack(head["b"], np.uint32), unpack(head["c"], np.uint32).astype(np.int64)
         ids = np.concatenate([unpack(a, np.uint32) for a in rest["a"]] or [np.zeros(0, np.uint32)])
         length = np.concatenate([unpack(b, np.uint32) for b in rest["b"]] or [np.zeros(0, np.uint32)]).astype(np.int64)
@@ -113,13 +126,16 @@ def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], li
         total = np.concatenate(([0], np.cumsum(length[place])))
         cut = (4 * total[np.concatenate(([0], np.cumsum(n_pieces)))]).tolist()
         raw, n = all_ids.tobytes(), len(n_pieces)
-        doc = pd.array(np.frombuffer(head["d"][: 8 * n], np.int64), dtype="Int64")
-        doc[np.frombuffer(head["d"][8 * n:], bool)] = pd.NA
+        doc = pd.array(np.frombuffer(docs_of[: 8 * n], np.int64), dtype="Int64")
+        doc[np.frombuffer(docs_of[8 * n:], bool)] = pd.NA
         return pd.DataFrame({"doc_id": doc, "ids": [raw[i:j] for i, j in zip(cut[:-1], cut[1:])]})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return (rows.mapInArrow(send, schema).groupBy("part").applyInPandas(encode, schema)
-                .groupBy("block").applyInPandas(place_back, "doc_id long, ids binary"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       F.spark_partition_id().alias("slice"))  # unlike a task's number, the same in a union
+    sent = rows.mapInArrow(partial(send, heads=not split_twice), schema).groupBy("part").applyInPandas(encode, schema)
+    if split_twice:
+        sent = sent.unionAll(rows.mapInArrow(partial(send, pieces=False), schema))
+    return sent.groupBy("block").applyInPandas(place_back, "doc_id long, ids binary")
 
 
 def _piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 2_000_000) -> np.ndarray:
@@ -139,7 +155,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_bytes_bpe(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id`` and ``ids`` of every text under a byte-level vocabulary, without special tokens."""
+    """``doc_id`` and ``ids`` of every text under a byte-level vocabulary, without special tokens.
+
+    ``docs`` is read twice and should be a stored table.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary, whatever the data
 
     def encoder():
@@ -148,7 +167,7 @@ def encode_bytes_bpe(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         own = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         return lambda pieces: [own.encode_ordinary(p) for p in pieces]
 
-    return encode_texts(docs, encoder)
+    return encode_texts(docs, encoder, split_twice=True)
 
 
 def decode_bytes(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
