@@ -36,7 +36,7 @@ def site_rule(verdict: str, host: str, path: str) -> Rule:
 
 
 def phrase_rule(verdict: str, phrase: str) -> Rule:
-    """Fits where the words of ``phrase`` stand together anywhere in host or path."""
+    """Fits where the words of ``phrase``, in small letters, stand together anywhere in host or path, whatever their case there."""
     tokens = re.split(TOKEN_BREAK, phrase)
     return Rule(phrase, verdict, f"(?<![0-9a-z]){'[^0-9a-z/]'.join(tokens)}(?![0-9a-z])", tokens, "phrase")
 
@@ -75,8 +75,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
                    .groupBy("name", "verdict", "pattern", "site")
                    .agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")))
 
-    fits = F.col("pattern").isNotNull() & F.expr("target rlike pattern")
-    best = lambda site: F.max(F.when(fits & (F.col("site") == site), F.struct(F.length("name").alias("n"), "name", "verdict")))
+    # Paths of sites are case-sensitive, phrases are not.
+    fits = {True: F.expr("site and target rlike pattern"),
+            False: F.expr(f"not site and translate(target, '{UPPER}', '{LOWER}') rlike pattern")}
+    best = lambda site: F.max(F.when(fits[site], F.struct(F.length("name").alias("n"), "name", "verdict")))
     judged = (urls.withColumn("token", F.explode(tokens)).join(F.broadcast(index), "token", "left")
                   .groupBy("row", "page_id", "host", "path").agg(best(True).alias("s"), best(False).alias("p")))
     return judged.select("page_id", "host", "path", F.col("s.name").alias("rule"),

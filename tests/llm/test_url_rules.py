@@ -30,5 +30,12 @@ def test_verdicts(spark):
     assert sorted(map(str, ((r.page_id, r.host, r.path, r.rule, r.verdict) for r in got))) == sorted(str((i, *_expected(u))) for i, u, _ in rows)
 
 
+def test_phrases_in_capitals(spark):
+    # Made-up addresses.
+    df = spark.createDataFrame([(1, "http://b.com/Cheap-Pills"), (2, "http://b.com/x/CHEAP_pills"), (3, "http://b.com/FR/")], "page_id long, url string")
+    got = judge_urls(df, [phrase_rule("block", "cheap pills"), site_rule("block", "com", "/fr/")]).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_empty(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), [site_rule("allow", "org", "/")]).collect() == []
