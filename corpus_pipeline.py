@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.llm.document_join import join_similar
+from ledgerloom.llm.document_join import similar_rows
 from ledgerloom.llm.mixing import mix_sources, taken_texts
 from ledgerloom.llm.passages import remove_passages
 from ledgerloom.llm.quality import judge_quality
@@ -26,11 +27,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with nearly the same text keep the one with the smallest id; of equal rows, one.
 
-    Documents without an id or a text are kept.
+    Documents without an id or a text are kept, and so is another text under the id of a dropped one.
     """
-    joined = join_similar(docs, width=5, num=80, den=100)
-    others = written_table(joined.filter("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    first = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    joined = similar_rows(docs, width=5, num=80, den=100)
+    others = written_table(joined.filter("doc_id <> component_id").select("row").distinct(), "near-copies")
+    first = docs.join(others, F.xxhash64(docs["doc_id"], docs["text"]) == others["row"], "left_anti").select(*docs.columns)
     return first.dropDuplicates(["doc_id", "text"])
 
 

@@ -72,6 +72,12 @@ def join_similar(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100,
     texts have no runs, link with nothing and keep their own id. Repeated rows are all returned.
     Null ids never name a component unless all ids in it are null. Other columns are ignored.
     """
+    return similar_rows(docs, width, num, den, id_col, text_col).drop("row")
+
+
+def similar_rows(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``join_similar`` with ``row``, the ``xxhash64`` of id and text, for ids that several texts have."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
     kind = dict(texts.dtypes)["doc_id"]
@@ -108,4 +114,4 @@ def join_similar(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100,
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = written_table(placed.join(smallest, "component").select("set", "component_id"), "named")
     return (described.join(named, "set", "left")
-                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row"))
