@@ -12,7 +12,7 @@ from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.passages import repeated_passages
 from ledgerloom.llm.perplexity import score_texts
 from ledgerloom.llm.quality import ADDED, judge_quality
-from ledgerloom.llm.sharding import place_rows
+from ledgerloom.llm.sharding import write_shards
 from ledgerloom.llm.tables import table
 from ledgerloom.llm.token_files import encode_words, read_tokens, write_tokens
 from ledgerloom.llm.token_ids import decode_bytes, encode_bytes_bpe, read_ranks
@@ -51,8 +51,10 @@ SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, for 64 shards."""
-    return place_rows(table(spark, data_dir, "documents").select("doc_id"), ["doc_id"], SHARDS)
+    """Write all documents to 64 shards and read back which shard each is on."""
+    docs, path = table(spark, data_dir, "documents"), fresh_work_dir(spark, "shards")
+    write_shards(docs, ["doc_id"], SHARDS, path)
+    return spark.read.schema(docs.drop("shard").schema.add("shard", "string")).parquet(path).select("doc_id", "shard")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from ledgerloom.llm.queries import document_shards
 from ledgerloom.llm.sharding import place_rows, slot_owners, write_shards
 
 
@@ -30,3 +31,13 @@ def test_rows(spark, tmp_path):
     write_shards(df, ["doc_id"], ["a", "b", "c"], str(tmp_path / "out"), 101)
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(rows)
     assert place_rows(df.limit(0), ["doc_id"], ["a"], 101).collect() == []
+
+
+def test_documents_are_written_to_their_shards(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(500)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = document_shards(spark, str(tmp_path))
+    shard = {r.doc_id: r.shard for r in placed.collect()}
+    files = {name: spark.read.parquet(name).select("doc_id", "text").collect() for name in placed.inputFiles()}
+    assert sorted((r.doc_id, r.text) for rows in files.values() for r in rows) == [(i, f"text {i}") for i in range(500)]
+    assert all(f"/shard={shard[r.doc_id]}/" in name for name, rows in files.items() for r in rows)
