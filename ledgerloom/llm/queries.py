@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.document_join import join_similar
+from ledgerloom.llm.filter_audit import audit_filters, failed_filters
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.passages import repeated_passages
 from ledgerloom.llm.perplexity import score_texts
@@ -87,3 +88,8 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is under a word model learnt from four fifths of them."""
     return score_texts(table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from each language, in every order of the filters."""
+    return audit_filters(failed_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")), "ABCDE")
