@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.document_join import join_similar
 from ledgerloom.llm.filter_audit import audit_filters, failed_filters
 from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.near_copies import near_copies
 from ledgerloom.llm.passages import repeated_passages
 from ledgerloom.llm.perplexity import score_texts
 from ledgerloom.llm.quality import ADDED, judge_quality
@@ -93,3 +94,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five text filters removes from each language, in every order of the filters."""
     return audit_filters(failed_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")), "ABCDE")
+
+
+def near_copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word runs, and the one to keep of each."""
+    return near_copies(table(spark, data_dir, "documents"), width=4, num=80, den=100)
