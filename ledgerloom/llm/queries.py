@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.collocations import collocations
 from ledgerloom.llm.document_join import join_similar
 from ledgerloom.llm.filter_audit import audit_filters, failed_filters
 from ledgerloom.llm.mixing import mix_sources
@@ -99,3 +100,8 @@ def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word runs, and the one to keep of each."""
     return near_copies(table(spark, data_dir, "documents"), width=4, num=80, den=100)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"), top=2000, least=100, longest=5)
