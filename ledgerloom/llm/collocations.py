@@ -28,7 +28,7 @@ from ledgerloom.session import written_table
 # Slots of a bit map; it takes an eighth of that in bytes.
 SLOTS = 2**27
 # How much more frequent the first words of the next round may be while a list is not full.
-GROWTH = 8
+GROWTH = 64
 
 _U = np.uint64
 _BLANK, _BREAK = 1, 2
@@ -231,7 +231,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: in
         wanted = KeyFilter(_keys_of(tails.distinct()))
         rights = written_table(_count(texts, lambda w, k: w.in_piece(k) & wanted.has(w.phrase_keys(k)), range(2, longest)), "right-parts")
         scored = _scored(lone, frequent.unionByName(phrases), frequent.unionByName(rights), langs)
-        ranked = (scored if best is None else scored.unionByName(best)).withColumn("rank", F.row_number().over(order))
+        # A crowded bit map may have let a phrase through in an earlier round.
+        ranked = (scored if best is None else scored.unionByName(best).distinct()).withColumn("rank", F.row_number().over(order))
         best = written_table(ranked.filter(F.col("rank") <= top).drop("rank"), "best")
 
         # A full list needs only first words whose bound reaches its last score.
