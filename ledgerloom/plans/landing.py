@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources import csv_lines
+from ledgerloom.sources import csv_lines, files
 from ledgerloom.sources.tables import read_table
 from ledgerloom.plans import bank
 
@@ -90,11 +90,13 @@ class LandingAppend:
     its own rows instead of adding them twice.
     """
 
-    def __init__(self, target: str, path_prefix: str, fields):
+    def __init__(self, target: str, path_prefix: str, fields, line_no_type: str = "int"):
         self.target, self.path_prefix, self.fields = target, path_prefix, fields
+        self.line_no_type = line_no_type
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        rows = csv_lines.parse(lines, self.path_prefix, self.fields)
+        numbered = files.number_lines(lines).withColumn("line_no", F.col("line_no").cast(self.line_no_type))
+        rows = csv_lines.parse(numbered, self.path_prefix, self.fields)
         (rows.withColumn("__batch", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("__batch").parquet(self.target))
@@ -107,7 +109,6 @@ def land_files_incremental(spark: SparkSession, root: str, tables: str) -> dict[
     tables and one checkpoint per feed, so each file is loaded once across runs and a run with
     no new file adds nothing. Returns the landing tables.
     """
-    from ledgerloom.sources.files import read_lines_stream
     from ledgerloom.streaming import storage
     from ledgerloom.streaming.upserts import run_available
 
@@ -116,8 +117,30 @@ def land_files_incremental(spark: SparkSession, root: str, tables: str) -> dict[
         folder = storage.join_path(root, prefix.rstrip("/"))
         target = storage.join_path(tables, f"landing_{dataset}")
         if storage.exists(spark, folder):
-            run_available(read_lines_stream(spark, folder, root), LandingAppend(target, prefix, fields),
+            run_available(files.read_lines_stream(spark, folder, root), LandingAppend(target, prefix, fields),
                           storage.join_path(tables, "_checkpoints", f"landing_{dataset}"))
         if storage.exists(spark, target):
             out[dataset] = spark.read.parquet(target).drop("__batch")
     return out
+
+
+ARCHIVE_MONTH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*/[^/]*$"
+
+
+def load_archives(spark: SparkSession, folder: str, tables: str) -> DataFrame:
+    """Load the transaction history from large CSV archives, as when a bank first joins the flow.
+
+    Each archive lies under ``folder`` in a folder whose name ends in the first day of its month. A file
+    may be larger than any task: its splits are parsed side by side, with the line numbers of the whole
+    file. ``tables`` keeps the loaded rows and which files they came from, so a file is loaded once and a
+    rerun adds nothing. Returns ``archive_month``, ``line_no`` and the typed transaction columns.
+    """
+    from ledgerloom.streaming import storage
+    from ledgerloom.streaming.upserts import run_available
+
+    target = storage.join_path(tables, "transaction_archives")
+    run_available(files.read_lines_stream(spark, folder, folder),
+                  LandingAppend(target, "", bank.TXN_FIELDS, line_no_type="bigint"),
+                  storage.join_path(tables, "_checkpoints", "transaction_archives"))
+    month = F.regexp_extract("file_name", ARCHIVE_MONTH, 1)
+    return spark.read.parquet(target).select(F.to_date(month).alias("archive_month"), "line_no", *bank.TXN_COLUMNS)

@@ -18,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A field after its comma: quotes enclose it only when they are its first and last character.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
+# A field after its comma: quotes enclose it only when they are its first and last character. The
+# possessive repeats never step back, so a field of any length needs no deep stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 # Accepted spellings per type: bigint is an optional minus and digits; double a plain decimal
 # number; date a yyyy-MM-dd calendar date (checked again by the date parser).
 TYPE_PATTERNS = {
