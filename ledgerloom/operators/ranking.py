@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups of any size.
+"""Ranks, running totals and carried values within groups of any size.
 
 A window partitioned by the group sends a whole group to one task, so one city or account
 holding a third of all rows would run in a single task. Here the rows are range-partitioned on
@@ -77,3 +77,24 @@ def running_sum_within(df: DataFrame, group_cols: Sequence[str], order: Sequence
     return (summed.join(offsets, cond, "inner")
                   .select(*[summed[c] for c in df.columns],
                           (summed["__local_sum"] + offsets["__offset"]).alias(out_col)))
+
+
+def last_known_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[str], value: str,
+                      out_col: str) -> DataFrame:
+    """The last non-NULL ``value`` of the group's rows up to and including this one in ``order``.
+
+    With versions and events merged into one table in time order, this gives every event the version
+    that held when it happened. A group cut between tasks carries its last value across the cut.
+    ``order`` holds columns without NULLs, ascending, and is a total order of the rows with a value.
+    """
+    split = _split(df, group_cols, [F.col(c) for c in order], None)
+    local = (Window.partitionBy(PID, *group_cols).orderBy(*order)
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = split.withColumn("__local", F.last(value, ignorenulls=True).over(local))
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    per_part = split.groupBy(PID, *group_cols).agg(F.max_by(value, place).alias("__end"))
+    earlier = Window.partitionBy(*group_cols).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select(PID, *group_cols, F.last("__end", ignorenulls=True).over(earlier).alias("__carried"))
+    cond = [known[k].eqNullSafe(carried[k]) for k in [PID, *group_cols]]
+    return (known.join(carried, cond, "inner")
+                 .select(*[known[c] for c in df.columns], F.coalesce("__local", "__carried").alias(out_col)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, money
 from ledgerloom.operators import cdc, ranking
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.operators.sketches import frequent_items, quantiles
 from ledgerloom.plans import bank
 from ledgerloom.plans.layers import BankFlow, flow_for
@@ -94,7 +95,8 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("__n"), F.avg("txn_amount").alias("account_mean"),
                   F.stddev_pop("txn_amount").alias("account_std"))
              .filter((F.col("__n") >= OUTLIER_MIN_ROWS) & (F.col("account_std") > 0)))
-    joined = txns.select("txn_id", "account_id", "txn_amount").join(stats, "account_id", "inner")
+    joined = spread_join(txns.select("txn_id", "account_id", "txn_amount"), stats, "account_id", "txn_id",
+                         counted=flow_for(spark, data_dir).txn_feed)
     z = (F.col("txn_amount") - F.col("account_mean")) / F.col("account_std")
     return (joined.filter(F.abs(F.col("txn_amount") - F.col("account_mean"))
                           > OUTLIER_SIGMAS * F.col("account_std"))
@@ -184,8 +186,8 @@ def new_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current transactions whose customer id matches no accepted customer."""
     flow = flow_for(spark, data_dir)
-    return (flow.transactions_current
-            .join(flow.customers_scd1.select("customer_id"), "customer_id", "left_anti")
+    return (spread_join(flow.transactions_current, flow.customers_scd1.select("customer_id"), "customer_id",
+                        "txn_id", "left_anti", counted=flow.txn_feed)
             .select("txn_id", "account_id", "customer_id", "txn_date", "txn_amount"))
 
 
@@ -226,8 +228,9 @@ def txn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         std = F.col(f"{prefix}_std")
         return F.when(std > 0, (F.col("txn_amount") - F.col(f"{prefix}_mean")) / std).otherwise(F.lit(0.0))
 
-    scored = (txns.join(stats("account_id", "account"), "account_id", "left")
-                  .join(stats("customer_id", "customer"), "customer_id", "left"))
+    feed = flow_for(spark, data_dir).txn_feed
+    scored = spread_join(txns, stats("account_id", "account"), "account_id", "txn_id", "left", counted=feed)
+    scored = spread_join(scored, stats("customer_id", "customer"), "customer_id", "txn_id", "left", counted=feed)
     return scored.select("txn_id", "account_id", "customer_id", "txn_amount",
                          z("account").alias("account_z"), z("customer").alias("customer_z"),
                          F.greatest(F.abs(z("account")), F.abs(z("customer"))).alias("anomaly_score"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
 from ledgerloom.operators import cdc, quality
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.plans import bank
 from ledgerloom.sources.tables import read_table
 
@@ -183,9 +184,8 @@ class BankFlow:
     # gold
     @cached_property
     def gold_customer_transactions(self) -> DataFrame:
-        return (self.customers_scd1
-                    .join(self.transactions_current, "customer_id", "inner")
-                    .select(*GOLD_JOIN_COLUMNS))
+        return spread_join(self.transactions_current, self.customers_scd1, "customer_id", "txn_id",
+                           counted=self.txn_feed).select(*GOLD_JOIN_COLUMNS)
 
     @cached_property
     def gold_customer_summary(self) -> DataFrame:

@@ -51,7 +51,7 @@ def duck_factory():
     def connect(data_dir: str):
         con = duckdb.connect()
         con.execute("SET TimeZone = 'UTC'")
-        for name in ("customer_feed", "txn_feed", "feed_lines", "dashboard_views"):
+        for name in ("customer_feed", "txn_feed", "feed_lines", "dashboard_views", "account_statements"):
             path = os.path.join(data_dir, f"{name}.parquet")
             if os.path.exists(path):
                 con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

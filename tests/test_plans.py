@@ -7,9 +7,9 @@ import inspect
 
 import pytest
 
-from ledgerloom.plans import activity, audits, dashboard, landing, layers
+from ledgerloom.plans import activity, audits, dashboard, landing, layers, timelines
 
-MODULES = [layers, dashboard, activity, audits, landing]
+MODULES = [timelines, layers, dashboard, activity, audits, landing]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
