@@ -21,12 +21,11 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.operators import cdc, quality
-from ledgerloom.plans import bank, streams
+from ledgerloom.plans import bank, runs, streams
 from ledgerloom.plans.layers import (CUSTOMER_HISTORY_COLUMNS, GOLD_JOIN_COLUMNS, LANDING_FOLDERS,
-                                     SUMMARY_COLUMNS, TXN_HISTORY_COLUMNS, customer_summary)
+                                     SUMMARY_COLUMNS, TXN_HISTORY_COLUMNS, WrittenFlow, customer_summary)
 from ledgerloom.session import fresh_work_dir
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import storage
@@ -34,6 +33,8 @@ from ledgerloom.streaming.upserts import read_table_stream, run_available
 
 ACCEPTED = "__accepted"
 BATCH = "__batch"
+# Table of an incremental run's root that reports what each run did.
+RUN_REPORT = "run_report"
 
 
 def _evaluate(clean: DataFrame, rules) -> DataFrame:
@@ -160,17 +161,10 @@ def record_audits(spark: SparkSession, t: FlowTables, tables: dict[str, DataFram
 
 # Incremental runs --------------------------------------------------------------------------
 
-def _append_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH).parquet(path))
-
-
-def _stored_batch(like: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The rows of one micro-batch as stored; a batch without rows has left no file to infer columns from."""
-    schema = StructType([*like.schema.fields, StructField(BATCH, LongType())])
-    rows = storage.read_or_empty(like.sparkSession, path, schema)
-    return rows.filter(F.col(BATCH) == batch_id).drop(BATCH)
+def _store(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store one micro-batch's rows and read them back."""
+    storage.append_batch(rows, path, batch_id)
+    return rows.sparkSession.read.parquet(storage.join_path(path, f"{BATCH}={batch_id}"))
 
 
 class CustomerBatches:
@@ -189,13 +183,10 @@ class CustomerBatches:
             clean = bank.clean_customers(batch)
             quality.check_fail_rules(clean, bank.CUSTOMER_RULES, f"customer micro-batch {batch_id}")
             evaluated = _evaluate(clean, bank.CUSTOMER_RULES)
-            _append_partition(evaluated, self.t.customer_evaluated, batch_id)
-            bronze, quarantine = _split(_stored_batch(evaluated, self.t.customer_evaluated, batch_id))
-            _append_partition(bronze, self.t.customer_bronze, batch_id)
-            _append_partition(quarantine, self.t.customer_quarantine, batch_id)
-            silver = bank.enrich_customers(bronze, self.as_of)
-            _append_partition(silver, self.t.customer_silver, batch_id)
-            silver = _stored_batch(silver, self.t.customer_silver, batch_id)
+            bronze, quarantine = _split(_store(evaluated, self.t.customer_evaluated, batch_id))
+            _store(bronze, self.t.customer_bronze, batch_id)
+            _store(quarantine, self.t.customer_quarantine, batch_id)
+            silver = _store(bank.enrich_customers(bronze, self.as_of), self.t.customer_silver, batch_id)
             self.scd1.merge(silver, batch_id)
             self.history.merge(silver, batch_id)
         finally:
@@ -217,13 +208,10 @@ class TransactionBatches:
             clean = bank.clean_transactions(batch)
             quality.check_fail_rules(clean, bank.TXN_RULES, f"transaction micro-batch {batch_id}")
             evaluated = _evaluate(clean, bank.TXN_RULES)
-            _append_partition(evaluated, self.t.txn_evaluated, batch_id)
-            bronze, quarantine = _split(_stored_batch(evaluated, self.t.txn_evaluated, batch_id))
-            _append_partition(bronze, self.t.txn_bronze, batch_id)
-            _append_partition(quarantine, self.t.txn_quarantine, batch_id)
-            silver = bank.enrich_transactions(bronze)
-            _append_partition(silver, self.t.txn_silver, batch_id)
-            silver = _stored_batch(silver, self.t.txn_silver, batch_id)
+            bronze, quarantine = _split(_store(evaluated, self.t.txn_evaluated, batch_id))
+            _store(bronze, self.t.txn_bronze, batch_id)
+            _store(quarantine, self.t.txn_quarantine, batch_id)
+            silver = _store(bank.enrich_transactions(bronze), self.t.txn_silver, batch_id)
             self.history.merge(silver, batch_id)
         finally:
             batch.unpersist()
@@ -252,12 +240,13 @@ def run_incremental(spark: SparkSession, customer_landing: str, txn_landing: str
     landing = {"customer_landing": customer_landing, "txn_landing": txn_landing}
     _write(spark.createDataFrame(list(landing.items()), "dataset string, path string"),
            storage.join_path(root, LANDING_FOLDERS))
-    if customers.scd1.table.is_empty(spark) or txns.history.table.is_empty(spark):
+    if not (storage.exists(spark, customers.scd1.path) and storage.exists(spark, txns.history.path)):
         return t
     dimensions = {"customer_scd1": customers.scd1.read(spark), "txn_scd2": txns.history.read(spark)}
     refresh_gold(spark, dimensions["customer_scd1"].select(*bank.CUSTOMER_DIM_COLUMNS),
                  dimensions["txn_scd2"], t)
     record_audits(spark, t, dimensions | {n: spark.read.parquet(p) for n, p in landing.items()})
+    runs.record_runs(WrittenFlow(spark, root, as_of), storage.join_path(root, RUN_REPORT))
     return t
 
 
@@ -273,19 +262,27 @@ def bank_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_summary_of(spark, t)
 
 
+# Deliveries, and so runs, that the landed feeds are cut into by arrival.
+DELIVERIES = 3
+
+
 def bank_incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow run over landing folders in micro-batches, each file once; returns the gold summary.
+    """The flow in several incremental runs, each over the files that arrived since the last one.
 
-    The feeds are landed as files of consecutive deliveries. A second run finds no new file and
-    changes nothing, as after a schedule that fires without a delivery.
+    Each run resumes from the checkpoints and tables that the runs before it left. Returns the gold
+    summary, which equals that of one full pass.
     """
     work = fresh_work_dir(spark, "bank-incremental")
-    folders = []
-    for name in ("customer_feed", "txn_feed"):
-        folders.append(storage.join_path(work, "landing", name))
-        (read_table(spark, data_dir, name).repartitionByRange("file_modified_at", "file_name")
-         .write.parquet(folders[-1]))
-    for _ in range(2):
-        t = run_incremental(spark, *folders, storage.join_path(work, "tables"),
-                            max_files=streams.FILES_PER_BATCH)
+    feeds = {name: read_table(spark, data_dir, name) for name in ("customer_feed", "txn_feed")}
+    arrival = F.unix_micros("file_modified_at")
+    shares = [k / DELIVERIES for k in range(1, DELIVERIES)]
+    cuts = feeds["txn_feed"].agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        folders = []
+        for name, feed in feeds.items():
+            arrived = feed if low is None else feed.filter(arrival > low)
+            arrived = arrived if high is None else arrived.filter(arrival <= high)
+            folders.append(storage.join_path(work, "landing", name))
+            arrived.repartitionByRange("file_modified_at", "file_name").write.mode("append").parquet(folders[-1])
+        t = run_incremental(spark, *folders, storage.join_path(work, "tables"), max_files=streams.FILES_PER_BATCH)
     return gold_summary_of(spark, t)

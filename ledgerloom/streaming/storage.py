@@ -1,16 +1,12 @@
-"""Parquet tables maintained by streaming sinks.
+"""Parquet tables that streaming sinks append to.
 
-Plain Parquet has no MERGE and no atomic commit, so ``ChangeTable`` never rewrites stored rows.
-Each micro-batch adds its rows as a folder of its own, and from time to time the rows are
-compacted into a new base folder. A folder counts only once its completion marker is there: a
-run stopped at any moment leaves every earlier row readable, and its retry replaces only what
-the stopped attempt wrote.
+Each micro-batch writes the folder of its own number, so a replayed micro-batch replaces its own rows
+and no other. Dimensions are built from these rows when they are read.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,82 +36,11 @@ def join_path(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-class ChangeTable:
-    """Rows added by micro-batches under ``root``: a compacted base and the batches after it.
-
-    * ``changes/<batch>`` holds the rows of one micro-batch, ``base/<batch>`` the compacted rows of
-      all batches up to that one, and ``complete/`` an empty marker per finished folder.
-    * A micro-batch writes its own rows only. ``compact`` writes a new base once the batches after
-      the last one hold ``compact_share`` of its bytes, so compaction writes on average at most
-      ``1 + 1 / compact_share`` bytes per byte that arrived, whatever the table's size.
-    * Superseded folders stay, since readers may still use them; ``superseded`` lists them for a
-      retention job.
-
-    Batch numbers come from the stream's checkpoint, which therefore belongs to the table: a
-    stream started over needs a new ``root``.
-    """
-
-    def __init__(self, root: str, compact_share: float = 0.5):
-        self.root, self.compact_share = root, compact_share
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return join_path(self.root, kind, f"{batch_id:012d}")
-
-    def _marker(self, kind: str, batch_id: int) -> str:
-        return join_path(self.root, "complete", f"{kind}-{batch_id:012d}")
-
-    def _completed(self, spark: SparkSession) -> tuple[int | None, list[int], list[str]]:
-        """The newest base, the batches after it, and the folders both replace."""
-        fs, markers = _fs(spark, join_path(self.root, "complete"))
-        names = [s.getPath().getName() for s in fs.listStatus(markers)] if fs.exists(markers) else []
-        found = {kind: sorted(int(n.rpartition("-")[2]) for n in names if n.startswith(kind + "-"))
-                 for kind in ("base", "changes")}
-        base = found["base"][-1] if found["base"] else None
-        later = [b for b in found["changes"] if base is None or b > base]
-        old = [self._folder("base", b) for b in found["base"][:-1]]
-        old += [self._folder("changes", b) for b in found["changes"] if base is not None and b <= base]
-        return base, later, old
-
-    def _write(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._folder(kind, batch_id))
-        fs, marker = _fs(df.sparkSession, self._marker(kind, batch_id))
-        fs.create(marker, True).close()
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch; a batch that was stored completely before is left as it is."""
-        if not exists(rows.sparkSession, self._marker("changes", batch_id)):
-            self._write(rows, "changes", batch_id)
-
-    def compact(self, spark: SparkSession, reduce: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write ``reduce`` of all rows as the new base if enough rows came after the last one."""
-        base, later, _ = self._completed(spark)
-        if not later or (base is None and len(later) == 1):
-            return False
-        if base is not None:
-            added = sum(self._bytes(spark, "changes", b) for b in later)
-            if added < self.compact_share * self._bytes(spark, "base", base):
-                return False
-        self._write(reduce(self.read(spark)), "base", later[-1])
-        return True
-
-    def _bytes(self, spark: SparkSession, kind: str, batch_id: int) -> int:
-        fs, folder = _fs(spark, self._folder(kind, batch_id))
-        return fs.getContentSummary(folder).getLength()
-
-    def is_empty(self, spark: SparkSession) -> bool:
-        """Whether no micro-batch was ever stored."""
-        base, later, _ = self._completed(spark)
-        return base is None and not later
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All stored rows, not yet reduced to one per key."""
-        base, later, _ = self._completed(spark)
-        paths = [] if base is None else [self._folder("base", base)]
-        paths += [self._folder("changes", b) for b in later]
-        if not paths:
-            raise FileNotFoundError(f"no micro-batch was stored under {self.root}")
-        return spark.read.parquet(*paths)
-
-    def superseded(self, spark: SparkSession) -> list[str]:
-        """Folders that no new reader uses any more."""
-        return self._completed(spark)[2]
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch of the table at ``path``, as its partition ``__batch``."""
+    rows.write.mode("overwrite").parquet(join_path(path, f"__batch={batch_id}"))
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that micro-batches stored at ``path``."""
+    return spark.read.parquet(path).drop("__batch")

@@ -1,7 +1,7 @@
 """Restartable streaming upserts into slowly changing dimension tables.
 
 Ranking windows are not allowed on streams, so each micro-batch goes through ``foreachBatch``.
-A batch stores its own rows and nothing else (see ``storage.ChangeTable``); the batch operators
+A batch appends its own rows and nothing else; the batch operators
 of ``ledgerloom.operators.cdc`` build the dimension from the stored rows when it is read:
 
 * ``KeyedUpsert`` (type 1) gives the row with the greatest sequence per key, so an older row
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import cdc
-from ledgerloom.streaming.storage import ChangeTable
+from ledgerloom.streaming import storage
 
 
 class KeyedUpsert:
     """``foreachBatch`` sink keeping the latest row per key."""
 
     def __init__(self, root: str, keys: Sequence[str], sequence: Sequence[str], columns: Sequence[str]):
-        self.table = ChangeTable(root)
+        self.path = root
         self.keys, self.sequence = list(keys), list(sequence)
         self.columns = [c for c in columns if c not in self.keys]
         self.seq_names = [f"__seq{i}" for i in range(len(self.sequence))]
@@ -39,14 +39,13 @@ class KeyedUpsert:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*self.keys, *self.columns,
                             *[F.col(c).alias(n) for c, n in zip(self.sequence, self.seq_names)])
-        self.table.append(self._latest(rows), batch_id)
-        self.table.compact(batch.sparkSession, self._latest)
+        storage.append_batch(self._latest(rows), self.path, batch_id)
 
     __call__ = merge
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table without the hidden sequence columns."""
-        return self._latest(self.table.read(spark)).select(*self.keys, *self.columns)
+        return self._latest(storage.read_batches(spark, self.path)).select(*self.keys, *self.columns)
 
 
 class HistoryMerge:
@@ -54,7 +53,7 @@ class HistoryMerge:
 
     def __init__(self, root: str, keys: Sequence[str], sequence_value: str,
                  tie_breakers: Sequence[str], value_columns: Sequence[str]):
-        self.table = ChangeTable(root)
+        self.path = root
         self.keys, self.sequence_value = list(keys), sequence_value
         self.tie_breakers, self.value_columns = list(tie_breakers), list(value_columns)
 
@@ -63,14 +62,13 @@ class HistoryMerge:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*self.keys, *self.value_columns, self.sequence_value, *self.tie_breakers)
-        self.table.append(self._distinct_changes(rows), batch_id)
-        self.table.compact(batch.sparkSession, self._distinct_changes)
+        storage.append_batch(self._distinct_changes(rows), self.path, batch_id)
 
     __call__ = merge
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every version of each key with the interval it was valid in."""
-        return cdc.history(self.table.read(spark), self.keys, self.sequence_value, self.tie_breakers,
+        return cdc.history(storage.read_batches(spark, self.path), self.keys, self.sequence_value, self.tie_breakers,
                            self.value_columns)
 
 

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import activity, audits, dashboard, flow, layers
+from ledgerloom.plans import activity, audits, dashboard, flow, layers, runs
 from ledgerloom.plans.layers import BankFlow
 
 
@@ -56,6 +56,10 @@ def test_incremental_runs_equal_one_pass(spark, small_dir):
     assert counts["txn_current"] == feeds.transactions_current.count()
     assert spark.read.parquet(t.expectations).count() == 24
 
+    # The runs reported each month once, also the one in which the first run ended.
+    report = spark.read.parquet(os.path.join(root, flow.RUN_REPORT))
+    _assert_same(report, runs.run_report(feeds).select(*report.columns))
+
     # Reports read the root of the incremental runs; saved views lie apart from it.
     for job in (audits.expectation_metrics, audits.flow_row_counts, audits.landing_file_inventory,
                 layers.customers_scd1, layers.customer_history_scd2, layers.transactions_scd2,

@@ -14,7 +14,6 @@ from ledgerloom.operators import cdc
 from ledgerloom.operators.quality import ExpectationFailed
 from ledgerloom.plans import flow
 from ledgerloom.plans.layers import BankFlow
-from ledgerloom.streaming.storage import ChangeTable
 from ledgerloom.streaming.totals import WatermarkedDailyTotals
 from ledgerloom.streaming.upserts import HistoryMerge, KeyedUpsert
 
@@ -60,48 +59,15 @@ def test_history_merge_places_late_rows_in_sequence(spark):
     assert sorted((r.v, r[cdc.START], r[cdc.END]) for r in batch.collect()) == got
 
 
-def test_a_stop_at_any_write_loses_no_stored_row(spark, monkeypatch):
+def test_a_stopped_batch_is_replaced_by_its_replay(spark):
     work = tempfile.mkdtemp(prefix="ledgerloom-stop-")
-
-    def sink():
-        return KeyedUpsert(os.path.join(work, "t"), ["k"], ["file_modified_at", "file_name", "line_no"],
-                           ["k", "v"])
-
-    def read():
-        return {r.k: r.v for r in sink().read(spark).collect()}
-
-    def stop_after_writing(self, df, kind, batch_id):
-        # The rows are written, but the run stops before the folder counts as complete.
-        df.write.mode("overwrite").parquet(self._folder(kind, batch_id))
-        raise RuntimeError("stopped")
-
-    sink()(_rows(spark, [(1, "A", _at(1), "f1", 2), (2, "B", _at(1), "f1", 3)]), 0)
+    sink = KeyedUpsert(os.path.join(work, "t"), ["k"], ["file_modified_at", "file_name", "line_no"], ["k", "v"])
+    sink(_rows(spark, [(1, "A", _at(1), "f1", 2), (2, "B", _at(1), "f1", 3)]), 0)
     second = _rows(spark, [(3, "C", _at(2), "f2", 2), (1, "A2", _at(2), "f2", 3)])
-    with monkeypatch.context() as m:
-        m.setattr(ChangeTable, "_write", stop_after_writing)
-        with pytest.raises(RuntimeError, match="stopped"):
-            sink()(second, 1)
-    assert read() == {1: "A", 2: "B"}
-    whole = {1: "A2", 2: "B", 3: "C"}
-    with monkeypatch.context() as m:
-        # This time the stop comes during compaction.
-        write = ChangeTable._write
-        m.setattr(ChangeTable, "_write", lambda self, df, kind, b: (
-            write if kind == "changes" else stop_after_writing)(self, df, kind, b))
-        with pytest.raises(RuntimeError, match="stopped"):
-            sink()(second, 1)
-    assert read() == whole
-    sink()(second, 1)
-    assert read() == whole
-    assert len(sink().table.superseded(spark)) == 2
-
-
-def test_a_small_batch_leaves_the_base_alone(spark):
-    table = ChangeTable(tempfile.mkdtemp(prefix="ledgerloom-base-"))
-    for batch_id, (start, end) in enumerate([(0, 50_000), (50_000, 100_000), (100_000, 100_010)]):
-        table.append(spark.range(start, end), batch_id)
-        assert table.compact(spark, lambda df: df) == (batch_id == 1)
-    assert table.read(spark).count() == 100_010
+    # The run stops with only some of the batch's rows stored.
+    sink(second.limit(1), 1)
+    sink(second, 1)
+    assert {r.k: r.v for r in sink.read(spark).collect()} == {1: "A2", 2: "B", 3: "C"}
 
 
 def test_watermark_is_tracked_per_delivered_file(spark):
