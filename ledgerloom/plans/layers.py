@@ -39,7 +39,7 @@ SUMMARY_COLUMNS = SUMMARY_KEYS + ["account_count", "txn_count", "total_credit",
                                   "avg_txn_amount", "first_txn_date", "last_txn_date",
                                   "channels_used"]
 
-# Table of an incremental run's root that names the folders its landed rows lie in.
+# Table of a flow's root that names the folders of tables that lie elsewhere, such as landed rows.
 LANDING_FOLDERS = "landing_folders"
 
 
@@ -208,30 +208,37 @@ class WrittenFlow(BankFlow):
         from ledgerloom.streaming import storage
         return storage.exists(self.spark, storage.join_path(self.root, name))
 
-    def _read(self, name: str) -> DataFrame:
+    @cached_property
+    def _elsewhere(self) -> dict[str, str]:
+        """Folders of tables that this root takes from where they were written before."""
         from ledgerloom.streaming import storage
-        return self.spark.read.parquet(storage.join_path(self.root, name)).drop("__batch")
+        if not self._has(LANDING_FOLDERS):
+            return {}
+        rows = self.spark.read.parquet(storage.join_path(self.root, LANDING_FOLDERS)).collect()
+        return {row["dataset"]: row["path"] for row in rows}
 
-    def _landed(self, name: str) -> DataFrame:
-        if self._has(name):
-            return self._read(name)
-        folder = self._read(LANDING_FOLDERS).filter(F.col("dataset") == name).first()["path"]
-        return self.spark.read.parquet(folder)
+    def folder(self, name: str) -> str:
+        """Where a table of this root lies."""
+        from ledgerloom.streaming import storage
+        return self._elsewhere.get(name) or storage.join_path(self.root, name)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.folder(name)).drop("__batch")
 
     def _dimension(self, name: str, sink: str) -> DataFrame:
         from ledgerloom.plans import streams
         from ledgerloom.streaming import storage
-        if self._has(name):
+        if self._has(name) or name in self._elsewhere:
             return self._read(name)
         return getattr(streams, sink)(storage.join_path(self.root, "_dims")).read(self.spark)
 
     @cached_property
     def customer_feed(self) -> DataFrame:
-        return self._landed("customer_landing").select(*bank.landing_columns(bank.CUSTOMER_FIELDS))
+        return self._read("customer_landing").select(*bank.landing_columns(bank.CUSTOMER_FIELDS))
 
     @cached_property
     def txn_feed(self) -> DataFrame:
-        return self._landed("txn_landing").select(*bank.landing_columns(bank.TXN_FIELDS))
+        return self._read("txn_landing").select(*bank.landing_columns(bank.TXN_FIELDS))
 
     @cached_property
     def bronze_customers(self) -> DataFrame:
