@@ -15,18 +15,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GID = "__gid"
-# Saved views are broadcast to the joins below only when there are at most this many; beyond
-# it the joins shuffle like any other.
-MAX_BROADCAST_VIEWS = 100_000
-
-
-def _small(views: DataFrame, rows_per_view: int = 1) -> bool:
-    return views.limit(MAX_BROADCAST_VIEWS // rows_per_view + 1).count() * rows_per_view <= MAX_BROADCAST_VIEWS
+from ledgerloom.session import written_table
 
-
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
+GID = "__gid"
+# Tasks that the values of one dimension are dealt to.
+SPREAD = 64
 
 
 def apply_selections(df: DataFrame, selections: Mapping[str, str | None]) -> DataFrame:
@@ -70,8 +63,7 @@ def view_aggregates(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequ
     patterns = patterns_of(views, dims)
     grouped = aggregate_by_patterns(rows, dims, patterns, aggs)
     selected = {d: F.col(d).isNotNull() for d in dims}
-    probes = _maybe_broadcast(views.select(view_key, *dims, _gid_column(dims, selected).alias(GID)),
-                              _small(views))
+    probes = views.select(view_key, *dims, _gid_column(dims, selected).alias(GID))
     cond = [probes[GID] == grouped[GID]] + [probes[d].eqNullSafe(grouped[d]) for d in dims]
     names = [c for c in grouped.columns if c not in dims and c != GID]
     return probes.join(grouped, cond, "inner").select(probes[view_key], *[grouped[c] for c in names])
@@ -91,7 +83,8 @@ def facet_counts(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequenc
         for d in dims:
             patterns.add(tuple(x for x in dims if x == d or (x in chosen and x != d)))
     patterns = sorted(patterns)
-    grouped = aggregate_by_patterns(rows, dims, patterns, [F.count(F.lit(1)).alias("rows")])
+    # Written once, since both the counts and the values present come from it.
+    grouped = written_table(aggregate_by_patterns(rows, dims, patterns, [F.count(F.lit(1)).alias("rows")]), "facets")
 
     # Each aggregate row is read once per grouped dimension d: d's value is the facet value and
     # the other grouped dimensions must equal the view's selections.
@@ -111,9 +104,8 @@ def facet_counts(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequenc
     masked = {d: F.when(F.col("dimension") == d, F.lit(None).cast("string")).otherwise(F.col(d))
               for d in dims}
     grouped_flag = {d: (F.col("dimension") == d) | F.col(d).isNotNull() for d in dims}
-    small = _small(views, len(dims))
-    probes = _maybe_broadcast(probes.select(view_key, "dimension", *[masked[d].alias(d) for d in dims],
-                                            _gid_column(dims, grouped_flag).alias(GID)), small)
+    probes = probes.select(view_key, "dimension", *[masked[d].alias(d) for d in dims],
+                           _gid_column(dims, grouped_flag).alias(GID))
     cond = ([probes["dimension"] == exploded["dimension"], probes[GID] == exploded[GID]]
             + [probes[d].eqNullSafe(exploded[d]) for d in dims])
     counts = probes.join(exploded, cond, "inner").select(
@@ -123,10 +115,12 @@ def facet_counts(rows: DataFrame, views: DataFrame, view_key: str, dims: Sequenc
     # dimension is grouped in at least one grouping set, and every row falls in some group of
     # it, so the present values come from the aggregate instead of a second pass over the rows.
     values = exploded.select("dimension", F.col("value").cast("string").alias("value")).distinct()
-    # The join key has only len(dims) values, so a shuffle join would put all values of one
-    # dimension in one task; with a bounded number of views the view side is broadcast instead.
-    view_dims = views.select(view_key, F.explode(F.array(*[F.lit(d) for d in dims])).alias("dimension"))
-    universe = _maybe_broadcast(view_dims, small).join(values, "dimension", "inner")
+    # The dimension alone would be a key of few values, so each value's row is dealt to one of SPREAD
+    # tasks per dimension, and the views' rows to all of them.
+    view_dims = views.select(view_key, F.explode(F.array(*[F.lit(d) for d in dims])).alias("dimension")).withColumn(
+        "__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = values.withColumn("__part", F.pmod(F.xxhash64("value"), F.lit(SPREAD)).cast("int"))
+    universe = view_dims.join(dealt, ["dimension", "__part"])
     return (universe.join(counts, [view_key, "dimension", "value"], "left")
                     .select(view_key, "dimension", "value",
                             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
