@@ -17,7 +17,7 @@ from ledgerloom.llm.perplexity import score_texts
 from ledgerloom.llm.quality import ADDED, judge_quality
 from ledgerloom.llm.sharding import write_shards
 from ledgerloom.llm.tables import table
-from ledgerloom.llm.token_files import encode_words, read_tokens, write_tokens
+from ledgerloom.llm.token_files import encode_words, packed_with_end, read_tokens, write_tokens
 from ledgerloom.llm.token_ids import decode_bytes, encode_bytes_bpe, read_ranks
 from ledgerloom.llm.url_rules import UNWANTED_PHRASES, judge_urls, phrase_rule, site_rule
 from ledgerloom.llm.vector_search import nearest
@@ -83,7 +83,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
     path = fresh_work_dir(spark, "token-files")
-    write_tokens(encode_words(table(spark, data_dir, "documents"), vocabulary), path, end_id=1)
+    write_tokens(encode_words(table(spark, data_dir, "documents"), vocabulary, packed_with_end(1)), path, end_id=None)
     return read_tokens(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 

@@ -1,7 +1,7 @@
 """Token ids as files of Huffman codes that can be read from many points.
 
-Code lengths come from the counts of all ids and are limited to ``MOST_BITS``, so one table lookup
-decodes an id. Codes are canonical: the lengths alone restore them. A file row is a block of whole
+Code lengths come from the counts of all ids and are limited to ``MOST_BITS``, or to as many bits as it
+takes to tell more ids apart, so one table lookup decodes an id. Codes are canonical: the lengths alone restore them. A file row is a block of whole
 documents in id order; within a block the bit offset of every ``STEP``-th id is kept, and the
 stretches between are decoded side by side.
 """
@@ -9,7 +9,7 @@ stretches between are decoded side by side.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,16 @@ from ledgerloom.session import written_table
 MOST_BITS, STEP, BLOCK_IDS = 16, 1024, 1_000_000
 
 
-def encode_words(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id`` and ``ids`` of every text under a lower-casing word-piece vocabulary, given as JSON text."""
+def packed_with_end(end_id: int) -> Callable[[bytes], bytes]:
+    """Puts ``end_id`` after a document's ids and packs them, which ``write_tokens`` does otherwise."""
+    return lambda ids: pack(np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)).astype("<u4"))
+
+
+def encode_words(docs: DataFrame, vocabulary: str, finish: Callable[[bytes], bytes] | None = None) -> DataFrame:
+    """``doc_id`` and ``ids`` of every text under a lower-casing word-piece vocabulary, given as JSON text.
+
+    ``finish`` may change each document's ids before they leave the task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def prepare(texts: pa.Array) -> pa.Array:
@@ -53,12 +61,16 @@ def encode_words(docs: DataFrame, vocabulary: str) -> DataFrame:
 
         return encode
 
-    return encode_texts(docs, encoder, pieces_without_spaces, prepare)
+    return encode_texts(docs, encoder, pieces_without_spaces, prepare, finish=finish)
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
-    """The best code length of each symbol, at most ``most`` bits; 0 for symbols that don't occur."""
+    """The best code length of each symbol, at most ``most`` bits; 0 for symbols that don't occur.
+
+    More than ``2 ** most`` symbols get the bits that it takes to tell them apart.
+    """
     used = np.flatnonzero(counts)
+    most = max(most, (len(used) - 1).bit_length())
     used = used[np.argsort(counts[used], kind="stable")]
     lengths = np.zeros(len(counts), np.uint8)
     if len(used) < 2:
@@ -91,40 +103,54 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
+def _window(lengths: np.ndarray) -> tuple[int, int]:
+    """The bits of the longest code, and the bytes that hold it from any bit on."""
+    most = max(1, int(lengths.max(initial=0)))
+    return most, (most + 14) // 8
+
+
 def to_bits(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The codes of all ids joined, and the bit offset of every ``STEP``-th id."""
+    width = _window(lengths)[1]
     size = lengths[ids].astype(np.int64)
     at = np.cumsum(size) - size
-    value = codes[ids] << (24 - size - (at & 7))
-    out = sum(np.bincount((at >> 3) + k, (value >> (16 - 8 * k)) & 255, len(ids) * 2 + 8) for k in range(3))
-    return out.astype(np.uint8)[: (int(size.sum()) + 7) // 8].tobytes(), at[::STEP]
+    value = codes[ids] << (8 * width - size - (at & 7))
+    n = (int(size.sum()) + 7) // 8
+    out = sum(np.bincount((at >> 3) + k, (value >> (8 * (width - 1 - k))) & 255, n + width) for k in range(width))
+    return out.astype(np.uint8)[:n].tobytes(), at[::STEP]
 
 
 def from_bits(bits: bytes, offsets: np.ndarray, n: int, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The n ids of a block, all stretches at once."""
-    symbol, size = np.zeros(1 << MOST_BITS, np.uint32), np.ones(1 << MOST_BITS, np.int64)
+    most, width = _window(lengths)
+    symbol, size = np.zeros(1 << most, np.uint32), np.ones(1 << most, np.int64)
     used = np.flatnonzero(lengths)
-    used = used[np.argsort(codes[used] << (MOST_BITS - lengths[used].astype(np.int64)))]
-    spread = np.repeat(used, 1 << (MOST_BITS - lengths[used].astype(np.int64)))
+    used = used[np.argsort(codes[used] << (most - lengths[used].astype(np.int64)))]
+    spread = np.repeat(used, 1 << (most - lengths[used].astype(np.int64)))
     symbol[: len(spread)], size[: len(spread)] = spread, lengths[spread]
     data = np.frombuffer(bits + bytes(8), np.uint8).astype(np.int64)
     out, at = np.zeros((STEP, len(offsets)), np.uint32), offsets.astype(np.int64).copy()
     for k in range(min(STEP, n)):
-        byte = np.minimum(at >> 3, len(data) - 3)
-        seen = ((data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]) >> (8 - (at & 7))) & 0xFFFF
+        byte = np.minimum(at >> 3, len(data) - width)
+        seen = data[byte]
+        for more in range(1, width):
+            seen = seen << 8 | data[byte + more]
+        seen = seen >> (8 * width - most - (at & 7)) & ((1 << most) - 1)
         out[k] = symbol[seen]
         at += size[seen]
     return out.T.reshape(-1)[:n]
 
 
-def write_tokens(encoded: DataFrame, path: str, end_id: int) -> None:
+def write_tokens(encoded: DataFrame, path: str, end_id: int | None) -> None:
     """Write ``doc_id`` and ``ids`` to a new folder in ascending doc_id order, ``end_id`` after each document.
 
+    Without ``end_id`` the ids must come from ``packed_with_end``, which saves a pass through Python.
     Null doc_ids come first; documents with one id stand in any order. An empty table gives empty files.
     """
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finish = packed_with_end(end_id)
         for batch in batches:
-            ids = [pack(np.append(np.frombuffer(x, "<u4"), np.uint32(end_id)).astype("<u4")) for x in batch.column("ids").to_pylist()]
+            ids = [finish(x) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +164,8 @@ def write_tokens(encoded: DataFrame, path: str, end_id: int) -> None:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
 
-    held = written_table(encoded.mapInArrow(shrink, "doc_id long, ids binary"), "token-ids")
+    packed = encoded.select("doc_id", "ids") if end_id is None else encoded.mapInArrow(shrink, "doc_id long, ids binary")
+    held = written_table(packed, "token-ids")
     # One row per id of the vocabulary.
     counts = held.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)

@@ -46,11 +46,11 @@ def take_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
 
 def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], list[list[int]]]], split=pieces_with_spaces,
                  prepare: Callable[[pa.Array], pa.Array] | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 split_twice: bool = False) -> DataFrame:
+                 split_twice: bool = False, finish: Callable[[bytes], bytes] | None = None) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit numbers) of every text.
 
     ``encoder()`` is called on an executor and returns a function from pieces to their ids;
-    ``split`` finds the pieces, ``prepare`` changes the texts first. A null or empty text has no
+    ``split`` finds the pieces, ``prepare`` changes the texts first and ``finish`` each text's ids last. A null or empty text has no
     ids. Repeated rows and null doc_ids (a long) are kept; other columns are ignored.
 
     The order of the pieces passes through both exchanges. With ``split_twice`` it skips the first
@@ -128,7 +128,8 @@ def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], li
         raw, n = all_ids.tobytes(), len(n_pieces)
         doc = pd.array(np.frombuffer(docs_of[: 8 * n], np.int64), dtype="Int64")
         doc[np.frombuffer(docs_of[8 * n:], bool)] = pd.NA
-        return pd.DataFrame({"doc_id": doc, "ids": [raw[i:j] for i, j in zip(cut[:-1], cut[1:])]})
+        own = [raw[i:j] for i, j in zip(cut[:-1], cut[1:])]
+        return pd.DataFrame({"doc_id": doc, "ids": own if finish is None else [finish(i) for i in own]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.spark_partition_id().alias("slice"))  # unlike a task's number, the same in a union

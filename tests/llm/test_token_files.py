@@ -42,6 +42,15 @@ def test_code_lengths():
     assert (token_files.from_bits(*token_files.to_bits(ids, lengths, codes), len(ids), lengths, codes) == ids).all()
 
 
+def test_codes_of_many_ids():
+    rng = np.random.default_rng(2)
+    for kinds in (1, 2, 65_536, 70_000, 300_000):
+        ids = np.concatenate((rng.permutation(kinds), rng.integers(0, 1 + kinds // 100, 50_000)))
+        lengths = token_files.code_lengths(np.bincount(ids))
+        codes = token_files.canonical_codes(lengths)
+        assert (token_files.from_bits(*token_files.to_bits(ids, lengths, codes), len(ids), lengths, codes) == ids).all()
+
+
 def test_round_trip(spark, tokenizer_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 700)
     with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -57,5 +66,9 @@ def test_round_trip(spark, tokenizer_dir, tmp_path, monkeypatch):
         want = [*own.encode(text or "", add_special_tokens=False).ids, 1]
         assert (np.frombuffer(got[doc].ids, "<u4").tolist(), got[doc].start) == (want, start), (doc, text)
         start += len(want)
+    # Packing the ids where they are made gives the same files.
+    packed = token_files.encode_words(df, vocabulary, token_files.packed_with_end(1))
+    token_files.write_tokens(packed, str(tmp_path / "p"), end_id=None)
+    assert {r.doc_id: r for r in token_files.read_tokens(spark, str(tmp_path / "p")).collect()} == got
     token_files.write_tokens(token_files.encode_words(df.limit(0), vocabulary), str(tmp_path / "e"), end_id=1)
     assert token_files.read_tokens(spark, str(tmp_path / "e")).collect() == []
