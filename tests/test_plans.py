@@ -19,7 +19,8 @@ def _jobs():
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
+            needed = [n for n, p in sig.parameters.items() if p.default is p.empty]
+            if needed == ["spark", "data_dir"] and sig.return_annotation == "DataFrame":
                 yield f"{module.__name__.split('.')[-1]}.{name}", fn
 
 
