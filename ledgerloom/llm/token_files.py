@@ -156,8 +156,9 @@ def write_tokens(encoded: DataFrame, path: str, end_id: int | None) -> None:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for x in batch.column("ids").to_pylist():
-                own = np.bincount(unpack(x, np.uint32))
+            packed = batch.column("ids").to_pylist()
+            for k in range(0, len(packed), 1000):
+                own = np.bincount(np.concatenate([unpack(x, np.uint32) for x in packed[k: k + 1000]]))
                 if len(own) > len(total):
                     total = np.pad(total, (0, len(own) - len(total)))
                 total[: len(own)] += own

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -101,7 +102,7 @@ def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], li
         raw = data.tobytes()
         found = encoder()([raw[ends[w] - size[w]: ends[w]].decode() for w in where.tolist()])
         length = np.array([len(f) for f in found], np.int64)
-        ids = np.fromiter((i for f in found for i in f), np.uint32, int(length.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
         begin, done, out = np.cumsum(length) - length, 0, []
         for n in map(len, sizes):
             own = place[done: done + n]
