@@ -22,6 +22,8 @@ from ledgerloom.llm.token_ids import encode_texts, pack, unpack
 from ledgerloom.session import written_table
 
 MOST_BITS, STEP, BLOCK_IDS = 16, 1024, 1_000_000
+# Bytes of text that are cut into word pieces at once.
+BLOCK_BYTES = 4_000_000
 
 
 def packed_with_end(end_id: int) -> Callable[[bytes], bytes]:
@@ -61,7 +63,7 @@ def encode_words(docs: DataFrame, vocabulary: str, finish: Callable[[bytes], byt
 
         return encode
 
-    return encode_texts(docs, encoder, pieces_without_spaces, prepare, finish=finish)
+    return encode_texts(docs, encoder, pieces_without_spaces, prepare, finish=finish, block_bytes=BLOCK_BYTES)
 
 
 def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:

@@ -47,11 +47,13 @@ def take_spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
 
 def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], list[list[int]]]], split=pieces_with_spaces,
                  prepare: Callable[[pa.Array], pa.Array] | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 split_twice: bool = False, finish: Callable[[bytes], bytes] | None = None) -> DataFrame:
+                 split_twice: bool = False, finish: Callable[[bytes], bytes] | None = None,
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit numbers) of every text.
 
     ``encoder()`` is called on an executor and returns a function from pieces to their ids;
-    ``split`` finds the pieces, ``prepare`` changes the texts first and ``finish`` each text's ids last. A null or empty text has no
+    ``split`` finds the pieces, ``prepare`` changes the texts first and ``finish`` each text's ids last.
+    Texts are worked on in blocks of about ``block_bytes``; smaller ones need less memory and send more. A null or empty text has no
     ids. Repeated rows and null doc_ids (a long) are kept; other columns are ignored.
 
     The order of the pieces passes through both exchanges. With ``split_twice`` it skips the first
@@ -64,10 +66,10 @@ def encode_texts(docs: DataFrame, encoder: Callable[[], Callable[[list[str]], li
 
     def send(batches: Iterator[pa.RecordBatch], heads: bool = True, pieces: bool = True) -> Iterator[pa.RecordBatch]:
         block = None
-        for held in gather(batches, BLOCK_BYTES):
+        for held in gather(batches, block_bytes):
             block = held.column("slice")[0].as_py() << 32 if block is None else block
             ids, texts = held.column("doc_id").combine_chunks(), held.column("text").combine_chunks()
-            for row, data, at in text_groups(prepare(texts) if prepare else texts, BLOCK_BYTES):
+            for row, data, at in text_groups(prepare(texts) if prepare else texts, block_bytes):
                 starts, ends = split(data, at)
                 hashes = _piece_hashes(data, starts, ends)
                 distinct, where, place, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
