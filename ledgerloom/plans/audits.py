@@ -7,13 +7,15 @@ delivered line, so ``dropDuplicates`` on the pair keeps exactly one of each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, text
 from ledgerloom.operators import quality
+from ledgerloom.operators.joins import spread_join
 from ledgerloom.plans import bank
 from ledgerloom.plans.layers import BankFlow, flow_for
+from ledgerloom.session import written_table
 
 LINE = ["file_name", "line_no"]
 # Lag, in days between booking and arrival, beyond which a transaction line is late.
@@ -24,6 +26,10 @@ MAX_ABS_AMOUNT = 1_000_000
 # Repairs of the two known code misspellings, applied before re-validating quarantined rows.
 CODE_REPAIRS = {"income_range": {"VERY HIGH": "VERY_HIGH"}, "risk_segment": {"UNKNOWN": "UNKNOW"}}
 
+# Columns that hold codes from a short list.
+CUSTOMER_CODES = ["gender", "city", "status", "preferred_channel", "occupation", "income_range", "risk_segment"]
+TXN_CODES = ["account_type", "txn_type", "txn_channel"]
+
 
 def _tagged(df: DataFrame, dataset: str) -> DataFrame:
     return df.withColumn("dataset", F.lit(dataset))
@@ -211,3 +217,69 @@ def quarantine_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("failed_lines") / F.col("landed_lines")).alias("failed_share")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _line_fates(clean: DataFrame, rules, key: str) -> DataFrame:
+    """Each delivered line once, with ``outcome`` where its own feed decides it: quarantined or superseded."""
+    columns = dict.fromkeys(["customer_id", *LINE])
+    lines = (clean.dropDuplicates(LINE).withColumn("broken", F.size(quality.failed_rules_column(rules)) > 0)
+                  .select(F.col(key).alias("key_id"), "broken", *columns, "file_modified_at"))
+    last = F.max(F.struct(*bank.SEQUENCE)).over(Window.partitionBy("key_id"))
+    accepted = lines.filter(~F.col("broken")).withColumn("outcome", F.when(F.struct(*bank.SEQUENCE) < last, "SUPERSEDED"))
+    fates = lines.filter("broken").withColumn("outcome", F.lit("QUARANTINED")).unionByName(accepted)
+    return written_table(fates.select("key_id", *columns, "outcome"), "line-fates")
+
+
+def landed_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivered line: quarantined, superseded, without a counterpart, or in the gold tables.
+
+    The last accepted line of a key is what the dimension tables hold of it, so the lines are matched with
+    each other and no layer is built.
+    """
+    flow = flow_for(spark, data_dir)
+    customers = _line_fates(flow.clean_customers, bank.CUSTOMER_RULES, "customer_id")
+    txns = _line_fates(flow.clean_transactions, bank.TXN_RULES, "txn_id")
+    standing = F.col("outcome").isNull()
+
+    def matched(lines: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.filter(standing).select("customer_id").distinct().withColumn("match", F.lit("GOLD"))
+        joined = spread_join(lines.filter(standing), others, "customer_id", "key_id", "left")
+        open_lines = joined.withColumn("outcome", F.coalesce("match", F.lit("UNMATCHED"))).drop("match")
+        return lines.filter(~standing).unionByName(open_lines).select(*LINE, "key_id", "outcome")
+
+    outcomes = _tagged(matched(customers, txns), "customers").unionByName(_tagged(matched(txns, customers), "transactions"))
+    return outcomes.select("dataset", *LINE, "key_id", "outcome")
+
+
+def _code_counts(feed: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
+    """How often each value of each coded column was delivered per month, every line counted once."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    return (feed.select(*LINE, dates.month_start(dates.utc_date("file_modified_at")).alias("month_start"), *columns)
+                .dropDuplicates(LINE).select(F.lit(dataset).alias("dataset"), "month_start", pairs.alias("pair"))
+                .groupBy("dataset", "pair.column_name", "month_start", "pair.value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def code_drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each coded column moved from one month's deliveries to the next.
+
+    Values count as landed. ``drift`` is half the sum of the differences in share: 0 for equal shares, 1 if
+    no value is in both months. Each value hands its share on to the next month, where it is compared.
+    """
+    flow = flow_for(spark, data_dir)
+    counts = written_table(_code_counts(flow.customer_feed, "customers", CUSTOMER_CODES)
+                           .unionByName(_code_counts(flow.txn_feed, "transactions", TXN_CODES)), "code-counts")
+    column = ["dataset", "column_name"]
+    by_month = Window.partitionBy(*column).orderBy("month_start")
+    months = (counts.groupBy(*column, "month_start").agg(F.sum("n").alias("lines"))
+                    .select("*", F.lead("month_start").over(by_month).alias("next_month"), F.row_number().over(by_month).alias("month_no")))
+    first = F.min("month_start").over(Window.partitionBy(*column, "value"))
+    shares = (counts.withColumn("is_new", F.col("month_start") == first).join(months, [*column, "month_start"])
+                    .withColumn("share", F.col("n") / F.col("lines")))
+    now = shares.select(*column, "month_start", "value", "share", "n", "is_new")
+    before = shares.filter(F.col("next_month").isNotNull()).select(*column, F.col("next_month").alias("month_start"), "value", (-F.col("share")).alias("share"))
+    moves = (now.unionByName(before, allowMissingColumns=True).groupBy(*column, "month_start", "value")
+                .agg(F.sum("share").alias("move"), F.count("n").alias("present"), F.count_if("is_new").alias("new")))
+    drift = moves.groupBy(*column, "month_start").agg(
+        F.sum("present").alias("distinct_values"), F.sum("new").alias("new_values"), (F.sum(F.abs("move")) / 2).alias("moved"))
+    return (drift.join(months, [*column, "month_start"])
+                 .select(*column, "month_start", "lines", "distinct_values", "new_values", F.when(F.col("month_no") > 1, F.least("moved", F.lit(1.0))).alias("drift")))

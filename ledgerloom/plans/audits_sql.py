@@ -130,3 +130,41 @@ def _trend(table: str, rules, dataset: str) -> str:
 QUARANTINE_TREND_DAILY_SQL = over_layers(
     _trend("clean_customers", CUSTOMER_RULES_SQL, "customers") + " UNION ALL " +
     _trend("clean_transactions", TXN_RULES_SQL, "transactions"))
+
+
+def _outcomes(dataset: str, kind: str, key: str, match: str) -> str:
+    later = "(b.file_modified_at, b.file_name, b.line_no) > (a.file_modified_at, a.file_name, a.line_no)"
+    return f"""
+SELECT DISTINCT '{dataset}' AS dataset, file_name, line_no, {key} AS key_id,
+       CASE WHEN EXISTS (SELECT 1 FROM quarantine_{kind} q WHERE q.file_name = a.file_name AND q.line_no = a.line_no) THEN 'QUARANTINED'
+            WHEN EXISTS (SELECT 1 FROM bronze_{kind} b WHERE b.{key} = a.{key} AND {later}) THEN 'SUPERSEDED'
+            WHEN a.customer_id NOT IN (SELECT customer_id FROM {match}) THEN 'UNMATCHED' ELSE 'GOLD' END AS outcome
+FROM clean_{kind} a"""
+
+
+LANDED_LINE_OUTCOMES_SQL = over_layers(
+    _outcomes("customers", "customers", "customer_id", "transactions_current") + " UNION ALL " +
+    _outcomes("transactions", "transactions", "txn_id", "customers_scd1"))
+
+
+def _codes(feed: str, dataset: str, columns: list[str]) -> str:
+    month = "CAST(date_trunc('month', timezone('UTC', file_modified_at)) AS DATE)"
+    return " UNION ALL ".join(f"SELECT '{dataset}' AS dataset, '{c}' AS column_name, {month} AS month_start, {c} AS value FROM {_first_line(feed)}"
+                              for c in columns)
+
+
+_FEED_CODES = [("customer_feed", "customers", ["gender", "city", "status", "preferred_channel", "occupation", "income_range", "risk_segment"]),
+               ("txn_feed", "transactions", ["account_type", "txn_type", "txn_channel"])]
+# Every month is set against every value that the column ever had.
+CODE_DRIFT_MONTHLY_SQL = f"""
+WITH landed AS ({" UNION ALL ".join(_codes(*f) for f in _FEED_CODES)}),
+months AS (SELECT dataset, column_name, month_start, count(*) AS lines FROM landed GROUP BY ALL),
+known AS (SELECT dataset, column_name, value, min(month_start) AS first_month FROM landed GROUP BY ALL),
+shares AS (
+  SELECT m.*, k.first_month, (SELECT count(*) FROM landed l WHERE l.dataset = m.dataset AND l.column_name = m.column_name
+                              AND l.month_start = m.month_start AND l.value IS NOT DISTINCT FROM k.value) AS n, k.value
+  FROM months m JOIN known k USING (dataset, column_name))
+SELECT dataset, column_name, month_start, any_value(lines) AS lines, count(*) FILTER (n > 0) AS distinct_values,
+       count(*) FILTER (first_month = month_start) AS new_values, sum(abs(n / lines - before)) / 2 AS drift
+FROM (SELECT *, lag(n / lines) OVER (PARTITION BY dataset, column_name, value ORDER BY month_start) AS before FROM shares)
+GROUP BY ALL"""

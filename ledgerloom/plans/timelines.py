@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, money
 from ledgerloom.operators import cdc, facets, ranking
-from ledgerloom.plans import dashboard
+from ledgerloom.plans import bank, dashboard
 from ledgerloom.plans.layers import BankFlow, flow_for
 from ledgerloom.session import fresh_work_dir
 from ledgerloom.sources.tables import read_table
@@ -51,6 +51,14 @@ def counting_statements(statements: DataFrame) -> DataFrame:
                       .agg(F.max_by(money.cents("closing_balance"), F.struct("issued_at", "statement_id")).alias("balance")))
 
 
+def account_days(statements: DataFrame, txns: DataFrame) -> DataFrame:
+    """One row per account and day with a counting statement (``balance``) or bookings (``amount``, their sum)."""
+    booked = txns.groupBy("account_id", F.col("txn_date").alias("day")).agg(money.exact_sum("txn_amount").alias("amount"))
+    return (statements.withColumn("amount", F.lit(0).cast(money.CENTS))
+            .unionByName(booked.withColumn("balance", F.lit(None).cast(money.CENTS)))
+            .groupBy("account_id", "day").agg(F.max("balance").alias("balance"), F.sum("amount").alias("amount")))
+
+
 def account_balance_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive closing balances of each account against the amounts booked between them.
 
@@ -58,11 +66,7 @@ def account_balance_consistency(spark: SparkSession, data_dir: str) -> DataFrame
     amount booked between two statements is the difference of two running sums.
     """
     statements = counting_statements(read_table(spark, data_dir, "account_statements"))
-    booked = (flow_for(spark, data_dir).transactions_current.groupBy("account_id", F.col("txn_date").alias("day"))
-              .agg(money.exact_sum("txn_amount").alias("amount")))
-    days = (statements.withColumn("amount", F.lit(0).cast(money.CENTS))
-            .unionByName(booked.withColumn("balance", F.lit(None).cast(money.CENTS)))
-            .groupBy("account_id", "day").agg(F.max("balance").alias("balance"), F.sum("amount").alias("amount")))
+    days = account_days(statements, flow_for(spark, data_dir).transactions_current)
     by_day = Window.partitionBy("account_id").orderBy("day")
     stated = (days.withColumn("total", F.sum("amount").over(by_day)).filter(F.col("balance").isNotNull())
                   .select("*", *[F.lag(c).over(by_day).alias(f"previous_{c}") for c in ("day", "balance", "total")])
@@ -75,6 +79,29 @@ def account_balance_consistency(spark: SparkSession, data_dir: str) -> DataFrame
                          money.to_money(difference).alias("difference"), (difference == 0).alias("consistent"))
 
 
+def monthly_average_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's average and lowest daily balance and its overdrawn days per month, for interest and fees.
+
+    A balance holds from one statement or booking day to the next, so it is weighted by its days and no
+    row per account and day is made. Only stretches over a month's end are cut.
+    """
+    last_day = dates.date_lit(bank.AS_OF)
+    statements = counting_statements(read_table(spark, data_dir, "account_statements"))
+    days = account_days(statements, flow_for(spark, data_dir).transactions_current).filter(F.col("day") <= last_day)
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    days = days.withColumn("total", F.sum("amount").over(by_day))
+    level = F.last(F.col("balance") - F.col("total"), ignorenulls=True).over(by_day) + F.col("total")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)
+    stretches = days.select("account_id", "day", until.alias("until"), level.alias("level")).filter(F.col("level").isNotNull())
+    months = F.explode(F.sequence(dates.month_start("day"), dates.month_start("until"), F.expr("interval 1 month")))
+    n = F.datediff(F.least("until", F.last_day("month_start")), F.greatest("day", "month_start")) + 1
+    held = stretches.withColumn("month_start", months).withColumn("n", n.cast("bigint"))
+    return held.groupBy("account_id", "month_start").agg(
+        F.sum("n").alias("days"), (F.sum(F.col("level") * F.col("n")).cast("double") / F.sum("n")).alias("average_balance"),
+        money.to_money(F.min("level")).alias("lowest_balance"),
+        F.sum(F.when(F.col("level") < 0, F.col("n")).otherwise(0)).alias("overdrawn_days"))
+
+
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking month's totals as known when it closed, beside today's.
 

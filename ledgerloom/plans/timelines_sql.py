@@ -28,6 +28,23 @@ SELECT *, difference = 0 AS consistent FROM (
       WINDOW w AS (PARTITION BY account_id ORDER BY statement_date)) s
     WHERE previous_date IS NOT NULL))""")
 
+# A balance for every single day, then one row per month.
+MONTHLY_AVERAGE_BALANCES_SQL = over_layers("""
+SELECT account_id, CAST(date_trunc('month', day) AS DATE) AS month_start, count(*) AS days, CAST(sum(level) AS DOUBLE) / count(*) AS average_balance,
+       CAST(min(level) AS DOUBLE) AS lowest_balance, count(*) FILTER (level < 0) AS overdrawn_days
+FROM (
+  SELECT d.account_id, d.day, any_value(s.balance) + coalesce(sum(CAST(txn_amount AS DECIMAL(18,2))), 0) AS level
+  FROM (SELECT account_id, CAST(unnest(generate_series(min(statement_date), DATE '2026-03-27', INTERVAL 1 DAY)) AS DATE) AS day
+        FROM account_statements WHERE closing_balance IS NOT NULL AND statement_date <= DATE '2026-03-27' GROUP BY 1) d
+  ASOF JOIN (
+    SELECT account_id, statement_date, CAST(closing_balance AS DECIMAL(18,2)) AS balance
+    FROM account_statements WHERE statement_date IS NOT NULL AND closing_balance IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account_id, statement_date ORDER BY issued_at DESC, statement_id DESC) = 1) s
+  ON s.account_id = d.account_id AND d.day >= s.statement_date
+  LEFT JOIN transactions_current t ON t.account_id = d.account_id AND t.txn_date > s.statement_date AND t.txn_date <= d.day
+  GROUP BY 1, 2)
+GROUP BY 1, 2""")
+
 _SUM = "CAST(coalesce(sum(CAST(txn_amount AS DECIMAL(18,2))) FILTER (txn_type = '{}'), 0) AS DOUBLE)"
 MONTH_CLOSE_RESTATEMENT_SQL = over_layers(f"""
 SELECT month_start, coalesce(r.n, 0) AS reported_txns, coalesce(c.n, 0) AS current_txns, coalesce(late, 0) AS late_txns,

@@ -24,6 +24,8 @@ QUERIES = {
     "flow_row_counts": audits_sql.FLOW_ROW_COUNTS_SQL,
     "raw_warn_rule_counts": audits_sql.RAW_WARN_RULE_COUNTS_SQL,
     "quarantine_trend_daily": audits_sql.QUARANTINE_TREND_DAILY_SQL,
+    "landed_line_outcomes": audits_sql.LANDED_LINE_OUTCOMES_SQL,
+    "code_drift_monthly": audits_sql.CODE_DRIFT_MONTHLY_SQL,
 }
 
 
@@ -44,3 +46,9 @@ def test_metrics_add_up_and_flow_counts_balance(spark, medium_dir):
         assert m.passed + m.failed == landed
     assert counts["customer_bronze"] + counts["customer_quarantine"] == counts["customer_landing"]
     assert counts["txn_bronze"] + counts["txn_quarantine"] == counts["txn_landing"]
+
+
+def test_every_gold_row_has_one_line(spark, small_dir):
+    lines = audits.landed_line_outcomes(spark, small_dir).filter("outcome = 'GOLD'").groupBy("dataset").count().collect()
+    counts = {r.dataset: r.row_count for r in audits.flow_row_counts(spark, small_dir).collect()}
+    assert {r.dataset: r["count"] for r in lines} == {"customers": counts["gold_summary"], "transactions": counts["gold_join"]}

@@ -18,6 +18,7 @@ from tests.rowcompare import assert_same_rows
 STATEMENTS = {
     "txn_customer_at_booking": timelines_sql.TXN_CUSTOMER_AT_BOOKING_SQL,
     "account_balance_consistency": timelines_sql.ACCOUNT_BALANCE_CONSISTENCY_SQL,
+    "monthly_average_balances": timelines_sql.MONTHLY_AVERAGE_BALANCES_SQL,
     "month_close_restatement": timelines_sql.MONTH_CLOSE_RESTATEMENT_SQL,
 }
 
