@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import set_apart
 from ledgerloom.session import written_table
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -50,7 +51,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats:
     are separate documents. The result does not depend on the order or partitioning of the rows.
     """
     added = ["size", "source_size", "target", "taken"]
-    sized = (docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    docs, originals = set_apart(docs.drop(*added), ["doc_id", "text", "source"])
+    sized = (docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
                  .withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text")))
     # Key ranges of about the square root of all documents, so that neither the rows of a range
     # nor the ranges of a source become many.
@@ -71,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats:
     ordered = sized.withColumn("_inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
     return (ordered.join(placed, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_place")))
                    .withColumn("taken", (turns * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long"))
-                   .select(*[c for c in docs.columns if c not in added], *added))
+                   .select(*originals, *added))
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -88,6 +90,7 @@ def taken_texts(mixed: DataFrame) -> DataFrame:
     turns = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     part = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0).cast("int")
     counts = F.concat(F.array_repeat(F.lit(0), turns), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
+    mixed, originals = set_apart(mixed, ["text", "size", "taken"])
     return (mixed.withColumn("_words", F.explode(counts))
                  .withColumn("text", F.when(F.col("_words") > 0, first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text")))
-                 .drop("_words"))
+                 .select(*originals))

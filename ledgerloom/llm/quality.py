@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import set_apart
 from ledgerloom.session import written_table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -108,11 +109,12 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     languages and sources form groups of their own. Repeated rows are judged alike.
     """
     limits = written_table(thresholds(docs, text_col), "quality-limits")
-    counted = (_simple_counts(docs.drop(*(c for c in ADDED if c != text_col)), text_col)
+    docs, originals = set_apart(docs.drop(*ADDED), ["lang", "source", text_col])
+    counted = (_simple_counts(docs, text_col)
                .withColumn("n_repeat_words", _repeated_words(F.col("_words"))).drop("_words"))
     within = [F.coalesce(m.between(F.col(f"{k}_low"), F.col(f"{k}_high")), F.lit(True)) for k, m in _measures().items()]
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
     return (counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
                    .withColumn("base_failed", failed)
                    .withColumn("kept", ~failed & reduce(Column.__and__, within))
-                   .select(*[c for c in docs.columns if c not in ADDED], *ADDED))
+                   .select(*originals, *ADDED))

@@ -49,3 +49,12 @@ def test_empty_and_wordless(spark):
     assert mix_sources(spark.createDataFrame([], schema)).collect() == []
     rows = mix_sources(spark.createDataFrame([(1, None, "a"), (2, " ", None)], schema)).collect()
     assert [r.taken for r in rows] == [0, 0]
+
+
+def test_other_columns_keep_their_values(spark):
+    """Columns named like those used inside come back as they were."""
+    rows = [(i, "a b c " * (i % 4), "s", i, f"p{i}", i * 2, -i) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _key int, _place string, _words int, `a.b` int")
+    mixed = mix_sources(df)
+    assert sorted(tuple(r)[:7] for r in mixed.collect()) == rows
+    assert {tuple(r)[3:7] for r in taken_texts(mixed).collect()} <= {r[3:] for r in rows}

@@ -50,3 +50,10 @@ def test_counts_and_verdicts(spark):
 
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
+
+
+def test_other_columns_keep_their_values(spark):
+    """Columns named like those used inside come back as they were."""
+    rows = [(i, "some words of a text " * (i % 9), "en", "s", -i, f"w{i}", i * 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_lines int, _words string, word_length_low int")
+    assert sorted(tuple(r)[:7] for r in judge_quality(df).collect()) == rows
