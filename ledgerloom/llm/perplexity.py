@@ -1,39 +1,78 @@
 """Hierarchical Pitman-Yor model of words, and the probability it gives to texts.
 
-Every word of the training texts is a customer. Words that follow a frequent word sit in the
-restaurant of that context; all context restaurants share one parent, which serves what follows
-rarer words directly. A table of a context restaurant is a customer of the parent. Gibbs sweeps
-seat the customers of all restaurants anew, given the parent's last probabilities, and the
-predictive probabilities are averaged over the later sweeps.
-
-The parent draws new words from an open vocabulary: a word it never served has the probability of
-a new table. Context restaurants keep tables for frequent words and send the others to the parent.
-What counts as frequent is a share of all words, which bounds the tables every task holds; the
-counts of all words stay distributed and grow with the texts.
+Every word of the training texts is a customer in the restaurant of the word before it. All context
+restaurants share one parent: each table of theirs is a customer there. Gibbs sweeps seat the
+customers of every restaurant anew, given the tables that the last sweep left, and the predictive
+probabilities under the later sweeps are averaged. The parent draws new words from an open
+vocabulary: a word it never served has the probability of a new table.
+
+Nothing of the model is gathered in one place. Pairs of words are counted in parts, chosen by their
+first word and for frequent ones by the second too; what is known of a single word (its count, its
+customers at the parent, its tables as a context) lies at its home. Parts and blocks of texts send
+the words they need to the homes and get the figures back in the same order. The number of parts
+follows the number of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.token_ids import pack, unpack
-from ledgerloom.llm.words import text_groups, word_hashes
+from ledgerloom.llm.words import mix, text_groups, word_hashes
 from ledgerloom.session import written_table
 
-# Least share of all words for a context restaurant and for a word with tables of its own there:
-# at most 500 restaurants of at most 10,000 words.
-CONTEXT_SHARE, WORD_SHARE = 1 / 500, 1 / 10_000
 STRENGTH = 1.0
-SWEEPS, FIRST_KEPT = 6, 2
+# Gibbs sweeps, and how many of the last ones are averaged.
+SWEEPS, KEPT = 3, 2
+# Words of a block of texts, and of a part of the pairs, on average.
+BLOCK_WORDS, PART_WORDS = 2_000_000, 2_500_000
+# Contexts are looked at for spreading if they make up this share of some group of texts.
+HEAVY_SHARE = 1e-5
 END = np.uint64(0xE0F0E0F0E0F0E0F1)  # stands for the end of a text, also before its first word
 
+# Messages: numbers for the ids of some words, from one part, home or block (``source``) to another (``place``).
+MESSAGE = "kind int, place long, source long, total long, once long, twice long, ids binary, data binary"
+ANSWER, SEATS, COUNTS, ASKED = range(4)
+_ARROW = pa.schema([("kind", pa.int32()), *[(c, pa.int64()) for c in ("place", "source", "total", "once", "twice")], ("ids", pa.binary()), ("data", pa.binary())])
+
+
+def _message(kind: int, place: int, source: int, ids: np.ndarray | None, columns: Iterable[np.ndarray], total=0, once=0, twice=0) -> tuple:
+    """``ids`` are sorted, so their differences are sent."""
+    columns = [np.asarray(c).astype(np.int64) for c in columns]
+    return (kind, int(place), int(source), int(total), int(once), int(twice), None if ids is None else pack(np.diff(ids, prepend=np.uint64(0))),
+            pack(np.concatenate(columns)) if columns else None)
+
+
+def _ids(message) -> np.ndarray:
+    return np.cumsum(unpack(message.ids, np.uint64), dtype=np.uint64)
+
+
+def _columns(message, n: int) -> np.ndarray:
+    return unpack(message.data, np.int64).reshape(n, -1)
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=_ARROW.names)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW)], schema=_ARROW)
+
+
+def _by_home(ids: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each home of the sorted words ``ids``, and the places of its words among them."""
+    home = (ids % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    homes, first = np.unique(home[order], return_index=True)
+    return zip(homes.tolist(), np.split(order, first[1:]))
+
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For groups of texts: the first one's number, the words of all with END after each, and the text of each word."""
@@ -42,24 +81,60 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, np.insert(words, first[1:], END), np.repeat(np.arange(len(at) - 1), np.diff(first) + 1)
 
 
-def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The number of each word in the sorted array ``known``, or -1."""
-    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[place] == words, place, -1)
-
-
-def seat(customers: np.ndarray, chance: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number of each block, its words and their texts, and per text its id, whether that is missing, and whether it is held out."""
+    block, held, size = None, [], 0
+
+    def joined() -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        words, text, docs = zip(*held)
+        before = np.cumsum([0, *[d.shape[1] for d in docs[:-1]]])
+        return block, np.concatenate(words), np.concatenate([t + b for t, b in zip(text, before)]), np.concatenate(docs, axis=1)
+
+    for batch in batches:
+        if block is None and len(batch):
+            block = batch.column("slice")[0].as_py() << 32
+        for row, words, text in _tokens(batch.column("text")):
+            docs = batch.slice(row, int(text[-1]) + 1)
+            ids = docs.column("doc_id")
+            held.append((words, text, np.stack([np.asarray(ids.fill_null(0)), np.asarray(ids.is_null()), np.asarray(docs.column("held_out"))]).astype(np.int64)))
+            size += len(words)
+            if size >= BLOCK_WORDS:
+                yield joined()
+                block, held, size = block + 1, [], 0
+    if held:
+        yield joined()
+
+
+def _pairs(ids: np.ndarray, word: np.ndarray, heavy: np.ndarray, fan: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    """Distinct pairs in a block by part: part, context, word, and for each word of the block the place of its pair."""
+    context = np.append(np.searchsorted(ids, END), word[:-1])
+    pair, place = np.unique(context * len(ids) + word, return_inverse=True)
+    context, word = pair // len(ids), pair % len(ids)
+    spread = np.ones(len(ids), np.uint64)
+    if len(heavy):
+        at = np.minimum(np.searchsorted(heavy, ids), len(heavy) - 1)
+        spread = np.where(heavy[at] == ids, fan[at], spread)
+    part = (mix(ids[context] + mix(ids[word]) % spread[context]) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return part[order], context[order], word[order], back[place]
+
+
+def seat(customers: np.ndarray, chance: np.ndarray, discount: float, key: np.ndarray) -> np.ndarray:
     """Tables of each dish after all its customers were seated anew, one after another.
 
-    ``chance`` is the weight of opening a table for the dish. The first 16 customers sit down one
-    by one, later ones in groups of a sixteenth of those seated.
+    ``chance`` is the weight of opening a table for the dish; ``key`` gives its random numbers.
+    Customers sit down in groups of a sixteenth of those seated, at least one.
     """
     tables, seated = np.minimum(customers, 1), 1
-    while (more := customers > seated).any():
+    at = np.flatnonzero(customers > 1)
+    while len(at):
         step = max(1, seated // 16)
-        new = chance[more] / (seated - discount * tables[more] + chance[more])
-        tables[more] += rng.binomial(np.minimum(step, customers[more] - seated), np.clip(new, 0, 1))
+        new = np.minimum(step, customers[at] - seated) * chance[at] / (seated - discount * tables[at] + chance[at])
+        tables[at] += (new + (mix(key[at] + np.uint64(seated)) >> np.uint64(11)) * 2.0**-53).astype(np.int64)
         seated += step
+        at = at[customers[at] > seated]
     return tables
 
 
@@ -67,161 +142,184 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", seed: int = 11) -> DataFrame:
+def count_pairs(pdf: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """Counts of one part's pairs: answers to the blocks, pairs seen repeatedly, and what their words add at home."""
+    rows, part = list(pdf.itertuples(index=False)), int(pdf["place"].iloc[0])
+    own = [_ids(r) for r in rows]
+    ids = np.unique(np.concatenate(own))
+    keys, times = [], []
+    for r, words in zip(rows, own):
+        context, word, n = _columns(r, 3)
+        at = np.searchsorted(ids, words)
+        keys.append(at[np.cumsum(context)] * len(ids) + at[word])
+        times.append(n)
+    pair, place = np.unique(np.concatenate(keys), return_inverse=True)
+    n = np.bincount(place, np.concatenate(times)).astype(np.int64)
+    out = [_message(ANSWER, r.source, part, None, [a]) for r, a in zip(rows, np.split(n[place], np.cumsum([len(k) for k in keys])[:-1]))]
+    pair, n = pair[n > 0], n[n > 0]
+    context, word = pair // len(ids), pair % len(ids)
+    figures = np.stack([np.bincount(word, n, len(ids)), np.bincount(word, minlength=len(ids)), np.bincount(context, minlength=len(ids))])
+    seen = np.flatnonzero(figures.any(axis=0))
+    out += [_message(COUNTS, home, part, ids[seen[at]], figures[:, seen[at]]) for home, at in _by_home(ids[seen], parts)]
+    more = n > 1
+    used, place = np.unique(np.concatenate([context[more], word[more]]), return_inverse=True)
+    if len(used):
+        out.append(_message(SEATS, part, part, ids[used], [*np.split(place, 2), n[more]]))
+        out += [_message(ASKED, home, part, ids[used[at]], np.zeros((2, len(at)))) for home, at in _by_home(ids[used], parts)]
+    out[0] = (*out[0][:3], len(n), int((n == 1).sum()), int((n == 2).sum()), *out[0][6:])
+    return _frame(out)
+
+
+def add_counts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One home's words: count, contexts they follow, words that follow them."""
+    rows = list(pdf.itertuples(index=False))
+    ids, place = np.unique(np.concatenate([_ids(r) for r in rows]), return_inverse=True)
+    figures = np.stack([np.bincount(place, c) for c in np.concatenate([_columns(r, 3) for r in rows], axis=1)]).astype(np.int64)
+    return _frame([_message(COUNTS, rows[0].place, len(ids), ids, figures, figures[0].sum(), (figures[1] == 1).sum(), (figures[1] == 2).sum())])
+
+
+def answer(known: pd.DataFrame, asked: pd.DataFrame, sweeps: list[int]) -> pd.DataFrame:
+    """For the words asked of a home: their count, then for each sweep their customers at the parent and tables as a context."""
+    counts = list(known[known["kind"] == COUNTS].itertuples(index=False))
+    ids = _ids(counts[0]) if counts else np.zeros(1, np.uint64)
+    count, *single = _columns(counts[0], 3) if counts else np.zeros((3, 1), np.int64)
+    figures = np.stack([count, *single * len(sweeps)])
+    for r in known[known["kind"] == ASKED].itertuples(index=False):
+        at = 1 + 2 * sweeps.index(r.once)
+        figures[at: at + 2, np.searchsorted(ids, _ids(r))] += _columns(r, 2)
+    out = []
+    for r in asked.itertuples(index=False):
+        words = _ids(r)
+        at = np.minimum(np.searchsorted(ids, words), len(ids) - 1)
+        out.append(_message(ASKED, r.source, r.place, None, np.where(ids[at] == words, figures[:, at], 0)))
+    return _frame(out)
+
+
+def _figures(ids: np.ndarray, answers: pd.DataFrame, parts: int, n: int) -> np.ndarray:
+    """What the homes answered, in the order of ``ids``."""
+    sent = {r.source: r for r in answers[answers["kind"] == ASKED].itertuples(index=False)}
+    out = np.zeros((n, len(ids)), np.int64)
+    for home, at in _by_home(ids, parts):
+        out[:, at] = _columns(sent[home], n)
+    return out
+
+
+def _keys(ids: np.ndarray, context: np.ndarray, word: np.ndarray, sweep: int) -> np.ndarray:
+    return mix(mix(ids[context] + np.uint64(sweep)) + ids[word])
+
+
+def sit_down(state: pd.DataFrame, answers: pd.DataFrame, parts: int, sweep: int, discount: float, root_discount: float, root: int) -> pd.DataFrame:
+    """Seat the customers of one part's repeated pairs, and tell the homes of the tables beyond the first of each pair.
+
+    A pair seen once always has one table.
+    """
+    row = next(state.itertuples(index=False))
+    ids, (context, word, n) = _ids(row), _columns(row, 3)
+    _, customers, tables = _figures(ids, answers, parts, 3)
+    chance = (STRENGTH + discount * tables[context]) * (customers[word] - root_discount) / (STRENGTH + root)
+    more = seat(n, chance, discount, _keys(ids, context, word, sweep)) - 1
+    more = np.stack([np.bincount(word, more, len(ids)), np.bincount(context, more, len(ids))])
+    return _frame([_message(ASKED, home, row.place, ids[at], more[:, at], more[0, at].sum(), sweep) for home, at in _by_home(ids, parts)])
+
+
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its counts and two log10 probabilities: ``base_score`` and the model's ``score``.
 
     The model learns from the documents for which ``held_out`` is not true. Words have A-Z
     lower-cased; each text has one end after its words, which counts as a word. ``base_score``
-    adds half a count to every word and to one unknown word. A null or empty text is just an end.
-    With nothing to learn from, every word is new. Equal rows are scored separately.
+    adds half a count to every word and to one unknown word. A null or empty text is just an end;
+    a very long one is a block of its own. With nothing to learn from, every word is new. Equal rows
+    are scored separately. ``docs`` is read several times and should be a stored table.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = texts.filter(~F.col("held_out")).select("text")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        F.spark_partition_id().alias("slice"))  # unlike a task's number, the same in a union
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, _ in _tokens(batch.column("text")):
                 word, n = np.unique(words, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "n": n})
-
-    counts = written_table(training.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    # At most 1 / WORD_SHARE rows.
-    frequent = counts.filter(F.col("n") >= max(1, total * WORD_SHARE)).toPandas()
-    known = np.append(frequent["word"].to_numpy(np.int64).view(np.uint64), END)
-    known, where = np.unique(known, return_index=True)
-    count = np.append(frequent["n"].to_numpy(np.int64), 0)[where]
-    is_context = count >= max(1, total * CONTEXT_SHARE)
-
-    def pairs_of(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word its number and that of its context; -1 for the rest."""
-        place = _places(words, known)
-        before = np.append(_places(np.array([END]), known), place[:-1])
-        return place, np.where((before >= 0) & is_context[before], before, -1)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, words, text in _tokens(batch.column("text")):
-                place, context = pairs_of(words, text)
-                seen = (place >= 0) & (context >= 0)
-                pair, n = np.unique(context[seen] * len(known) + place[seen], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"context": pair // len(known), "word": pair % len(known), "n": n})
-
-    pairs = written_table(training.mapInArrow(count_pairs, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n")), "pair-counts")
+                often = (n >= max(2, HEAVY_SHARE * len(words))) | (word == END)
+                yield pa.RecordBatch.from_pydict({"word": word[often].view(np.int64), "n": n[often], "total": np.where(word[often] == END, len(words), 0)})
+
+    counts = written_table(texts.mapInArrow(frequent_words, "word long, n long, total long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "frequent-words")
+    total = counts.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // PART_WORDS + 1)
+    # Contexts with more than a quarter of a part's words: at most 1 / HEAVY_SHARE in any group of texts, and 4 * parts in all.
+    spread = counts.filter(F.col("n") * 4 * parts > total).filter(F.col("n") > total * HEAVY_SHARE).select("word", "n").toPandas()
+    heavy = spread["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(heavy)
+    heavy, fan = heavy[order], np.ceil(spread["n"].to_numpy(float)[order] * 4 * parts / max(1, total)).astype(np.uint64)
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, words, text, about in _blocks(batches):
+            ids, word = np.unique(words, return_inverse=True)
+            part, context, follower, place = _pairs(ids, word, heavy, fan, parts)
+            n = np.bincount(place, about[2][text] == 0, len(part))
+            own, first = np.unique(part, return_index=True)
+            rows = []
+            for p, i, j in zip(own, first, [*first[1:], len(part)]):
+                used, at = np.unique(np.concatenate([context[i:j], follower[i:j]]), return_inverse=True)
+                rows.append(_message(COUNTS, p, block, ids[used], [np.diff(at[:j - i], prepend=0), at[j - i:], n[i:j]]))
+            yield _batch(rows)
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, words, _, _ in _blocks(batches):
+            ids = np.unique(words)
+            yield _batch([_message(ASKED, home, block, ids[at], []) for home, at in _by_home(ids, parts)])
+
+    def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, words, text, about in _blocks(batches):
+            ids, word = np.unique(words, return_inverse=True)
+            yield _batch([_message(SEATS, block, 0, ids, [word]), _message(COUNTS, block, 0, None, [*about, np.bincount(text)])])
+
+    counted = written_table(texts.mapInArrow(ask_pairs, MESSAGE).groupBy("place").applyInPandas(partial(count_pairs, parts=parts), MESSAGE), "pair-counts")
+    homes = written_table(counted.filter(F.col("kind") == COUNTS).groupBy("place").applyInPandas(add_counts, MESSAGE), "word-counts")
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "once", "twice", "source")]
+    pairs, once, twice, _ = counted.filter(F.col("kind") == ANSWER).agg(*sums).first()
+    discount = _discount(once, twice)
+    trained, once, twice, distinct = homes.agg(*sums).first()
     root_discount = _discount(once, twice)
-    single, double = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = _discount(single, double)
-
-    seated = pairs.withColumn("tables", F.lit(1).cast("long"))
-    inside = np.zeros(len(known))
-    tables = np.zeros(len(known))
-    for word, n, t in seated.groupBy("word").agg(F.sum("n"), F.sum("tables")).collect():  # frequent words only
-        inside[word], tables[word] = n, t
-    kept = []
-    for sweep in range(SWEEPS):
-        customers = count - inside + tables
-        root = total - inside.sum() + tables.sum()
-        parent = np.maximum(customers - root_discount, 1e-9) / (STRENGTH + root) if total else np.ones(len(known))
-
-        def restaurant(pdf: pd.DataFrame) -> pd.DataFrame:
-            rng = np.random.default_rng([seed, sweep, int(pdf["context"].iloc[0])])
-            pdf = pdf.sort_values("word")
-            chance = (STRENGTH + discount * pdf["tables"].sum()) * parent[pdf["word"]]
-            return pdf.assign(tables=seat(pdf["n"].to_numpy(np.int64), chance, discount, rng))
-
-        seated = written_table(seated.groupBy("context").applyInPandas(restaurant, "context long, word long, n long, tables long"), "seating")
-        tables = np.zeros(len(known))
-        for word, t in seated.groupBy("word").agg(F.sum("tables")).collect():
-            tables[word] = t
-        if sweep >= FIRST_KEPT:
-            kept.append((seated, (np.maximum(count - inside + tables - root_discount, 1e-9)) / (STRENGTH + total - inside.sum() + tables.sum()), total - inside.sum() + tables.sum()))
-
-    mean = kept[0][0]
-    for other, _, _ in kept[1:]:
-        mean = mean.unionAll(other)
-    # At most as many rows as frequent contexts times frequent words.
-    model = mean.groupBy("context", "word").agg(F.max("n").alias("n"), F.avg("tables").alias("tables")).toPandas()
-    context, word = model["context"].to_numpy(np.int64), model["word"].to_numpy(np.int64)
-    held = np.bincount(context, model["n"], len(known))
-    opened = np.bincount(context, model["tables"], len(known))
-    guests = np.maximum(count, 1)
-    back = (STRENGTH + discount * opened + count - held) / (STRENGTH + guests)
-    direct = np.maximum(model["n"].to_numpy(float) - discount * model["tables"].to_numpy(float), 0) / (STRENGTH + guests[context])
-    order = np.argsort(context * len(known) + word)
-    entry, direct = (context * len(known) + word)[order], direct[order]
-    parent = np.mean([p for _, p, _ in kept], axis=0)
-    root = float(np.mean([r for _, _, r in kept]))
-    new = (STRENGTH + root_discount * distinct) / (STRENGTH + root)
-    shared = docs.sparkSession.sparkContext.broadcast((known, count, is_context, entry, direct, back, parent))
-    half = total + 0.5 * (distinct + 1)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "part int, block long, head boolean, a binary, b binary, c binary"
-    arrow = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("head", pa.bool_()), *[(c, pa.binary()) for c in "abc"]])
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score frequent words at once; ask for the counts of the others, distinct ones once per block."""
-        known, count, is_context, entry, direct, back, parent = shared.value
-        end = _places(np.array([END]), known)[0]
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for row, words, text in _tokens(batch.column("text")):
-                size = int(text[-1]) + 1
-                place = _places(words, known)
-                before = np.append(end, place[:-1])
-                context = np.where((before >= 0) & is_context[before] & (count[before] > 0), before, -1)
-                share = np.where(context >= 0, back[context], 1.0)
-                here = (place >= 0) & (count[place] > 0)
-                at = np.minimum(np.searchsorted(entry, context * len(known) + place), max(0, len(entry) - 1))
-                own = np.where(entry[at] == context * len(known) + place, direct[at], 0.0) * (context >= 0) if len(entry) else 0.0
-                score = np.log10(np.where(here, own + share * parent[place], share))
-                sums = np.stack([np.bincount(text, minlength=size), np.bincount(text, here, size),
-                                 np.bincount(text, np.where(here, np.log10((count[place] + 0.5) / half), 0.0), size), np.bincount(text, score, size)])
-                docs_here = batch.slice(row, size)
-                ids = docs_here.column("doc_id")
-                marks = np.stack([np.asarray(ids.is_null()), np.asarray(docs_here.column("held_out"))])
-                rows = [(block % parts, block, True, sums.tobytes(), np.asarray(ids.fill_null(0)).astype(np.int64).tobytes(), marks.tobytes())]
-                word, text = words[~here], text[~here]
-                part = (word.view(np.int64) % parts).astype(np.int64)
-                sort = np.lexsort((word, part))
-                word, text, part = word[sort], text[sort], part[sort]
-                for p, i, j in zip(range(parts), np.searchsorted(part, range(parts)), np.searchsorted(part, range(1, parts + 1))):
-                    if j > i:
-                        distinct, times = np.unique(word[i:j], return_counts=True)
-                        rows.append((p, block, False, distinct.tobytes(), pack(times.astype(np.uint32)), pack(text[i:j].astype(np.uint32))))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), arrow.types)], schema=arrow)
-                block += 1
-
-    def answer(asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        counted = counted.sort_values("word")
-        words, n = counted["word"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
-        out = []
-        for row in asked.itertuples(index=False):
-            if row.head:
-                out.append(tuple(row))
-                continue
-            distinct, times, text = np.frombuffer(row.a, np.int64), unpack(row.b, np.uint32), unpack(row.c, np.uint32)
-            at = np.minimum(np.searchsorted(words, distinct), max(0, len(words) - 1))
-            c = np.repeat(np.where(words[at] == distinct, n[at], 0) if len(words) else np.zeros(len(distinct), np.int64), times)
-            score = np.log10(np.where(c > 0, np.maximum(c - root_discount, 1e-9) / (STRENGTH + root), new))
-            own, place = np.unique(text, return_inverse=True)
-            sums = np.stack([np.bincount(place, c > 0), np.bincount(place, np.log10((c + 0.5) / half)), np.bincount(place, score)])
-            out.append((row.part, row.block, False, sums.tobytes(), pack(own), None))
-        return pd.DataFrame(out, columns=["part", "block", "head", "a", "b", "c"])
-
-    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf[pdf["head"]].iloc[0]
-        ids = np.frombuffer(head["b"], np.int64)
-        sums = np.frombuffer(head["a"], np.float64).reshape(4, -1).copy()
-        for row in pdf[~pdf["head"]].sort_values("part").itertuples(index=False):
-            sums[1:, unpack(row.b, np.uint32)] += np.frombuffer(row.a, np.float64).reshape(3, -1)
-        missing, held = np.frombuffer(head["c"], bool).reshape(2, -1)
-        doc = pd.array(ids, dtype="Int64")
-        doc[missing] = pd.NA
-        return pd.DataFrame({"doc_id": doc, "held_out": held, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64),
-                             "train_tokens": total, "base_score": sums[2], "score": sums[3]})
-
-    wanted = counts.withColumn("part", F.pmod("word", F.lit(parts)).cast("int"))
-    answered = texts.mapInArrow(ask, schema).groupBy("part").cogroup(wanted.groupBy("part")).applyInPandas(answer, schema)
-    return answered.groupBy("block").applyInPandas(
-        add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+    states, told = counted.filter(F.col("kind") == SEATS), counted.filter(F.col("kind") == ASKED)
+    kept, roots = [], []
+    for sweep in range(1, SWEEPS + 1):
+        root = pairs + (told.agg(sums[0]).first()[0] if sweep > 1 else 0)
+        answers = homes.unionAll(told).groupBy("place").cogroup(told.groupBy("place")).applyInPandas(partial(answer, sweeps=[sweep - 1]), MESSAGE)
+        told = written_table(states.groupBy("place").cogroup(answers.groupBy("place")).applyInPandas(
+            partial(sit_down, parts=parts, sweep=sweep, discount=discount, root_discount=root_discount, root=root), MESSAGE), "seating")
+        if sweep > SWEEPS - KEPT:
+            kept.append(told)
+            roots.append(pairs + told.agg(sums[0]).first()[0])
+
+    def score(sent: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows = {r.kind: r for r in sent.itertuples(index=False)}
+        ids, word = _ids(rows[SEATS]), _columns(rows[SEATS], 1)[0]
+        doc, missing, held, size = _columns(rows[COUNTS], 4)
+        part, context, follower, place = _pairs(ids, word, heavy, fan, parts)
+        seen = [_columns(r, 1)[0] for r in answers[answers["kind"] == ANSWER].sort_values("source").itertuples(index=False)]
+        if [len(s) for s in seen] != np.unique(part, return_counts=True)[1].tolist():
+            raise ValueError("the texts changed their order between two reads; write them to a table first")
+        n = np.concatenate(seen)
+        count, *figures = _figures(ids, answers, parts, 1 + 2 * KEPT)
+        chance = np.zeros(len(n))
+        for k, root in enumerate(roots):
+            customers, tables = figures[2 * k], figures[2 * k + 1]
+            parent = np.where(count > 0, customers - root_discount, STRENGTH + root_discount * distinct)[follower] / (STRENGTH + root)
+            back = STRENGTH + discount * tables[context]
+            own = n - discount * seat(n, back * parent, discount, _keys(ids, context, follower, SWEEPS + 1 + k))
+            chance += np.where(count[context] > 0, (own + back * parent) / (STRENGTH + count[context]), parent) / KEPT
+        text = np.repeat(np.arange(len(size)), size)
+        base = np.log10((count + 0.5) / (trained + 0.5 * (distinct + 1)))
+        ids = pd.array(doc, dtype="Int64")
+        ids[missing > 0] = pd.NA
+        return pd.DataFrame({"doc_id": ids, "held_out": held > 0, "n_tokens": size, "n_known": np.bincount(text, count[word] > 0).astype(np.int64),
+                             "train_tokens": trained, "base_score": np.bincount(text, base[word]), "score": np.bincount(text, np.log10(chance)[place])})
+
+    known = homes
+    for told in kept:
+        known = known.unionAll(told)
+    answers = known.groupBy("place").cogroup(texts.mapInArrow(ask_words, MESSAGE).groupBy("place")).applyInPandas(
+        partial(answer, sweeps=list(range(SWEEPS - KEPT + 1, SWEEPS + 1))), MESSAGE)
+    answers = answers.unionAll(counted.filter(F.col("kind") == ANSWER))
+    return texts.mapInArrow(send_texts, MESSAGE).groupBy("place").cogroup(answers.groupBy("place")).applyInPandas(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
