@@ -9,8 +9,9 @@ vocabulary: a word it never served has the probability of a new table.
 Nothing of the model is gathered in one place. Pairs of words are counted in parts, chosen by their
 first word and for frequent ones by the second too; what is known of a single word (its count, its
 customers at the parent, its tables as a context) lies at its home. Parts and blocks of texts send
-the words they need to the homes and get the figures back in the same order. The number of parts
-follows the number of words.
+the words they need to the homes and get the figures back in the same order. The numbers of parts
+and homes follow the number of words alone. A part sends one message to each home that it needs,
+so there are never more messages than words in them.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from ledgerloom.session import written_table
 STRENGTH = 1.0
 # Gibbs sweeps, and how many of the last ones are averaged.
 SWEEPS, KEPT = 3, 2
-# Words of a block of texts, and of a part of the pairs, on average.
-BLOCK_WORDS, PART_WORDS = 2_000_000, 2_500_000
+# Words of a block of texts; words of all texts for each part of the pairs and for each home.
+BLOCK_WORDS, PART_WORDS, HOME_WORDS = 1_200_000, 1_500_000, 5_000_000
 # Contexts are looked at for spreading if they make up this share of some group of texts.
 HEAVY_SHARE = 1e-5
 END = np.uint64(0xE0F0E0F0E0F0E0F1)  # stands for the end of a text, also before its first word
@@ -66,12 +67,12 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW)], schema=_ARROW)
 
 
-def _by_home(ids: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+def _by_home(ids: np.ndarray, homes: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each home of the sorted words ``ids``, and the places of its words among them."""
-    home = (ids % np.uint64(parts)).astype(np.int64)
+    home = (ids % np.uint64(homes)).astype(np.int64)
     order = np.argsort(home, kind="stable")
-    homes, first = np.unique(home[order], return_index=True)
-    return zip(homes.tolist(), np.split(order, first[1:]))
+    own, first = np.unique(home[order], return_index=True)
+    return zip(own.tolist(), np.split(order, first[1:]))
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -142,7 +143,7 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def count_pairs(pdf: pd.DataFrame, parts: int) -> pd.DataFrame:
+def count_pairs(pdf: pd.DataFrame, homes: int) -> pd.DataFrame:
     """Counts of one part's pairs: answers to the blocks, pairs seen repeatedly, and what their words add at home."""
     rows, part = list(pdf.itertuples(index=False)), int(pdf["place"].iloc[0])
     own = [_ids(r) for r in rows]
@@ -160,12 +161,12 @@ def count_pairs(pdf: pd.DataFrame, parts: int) -> pd.DataFrame:
     context, word = pair // len(ids), pair % len(ids)
     figures = np.stack([np.bincount(word, n, len(ids)), np.bincount(word, minlength=len(ids)), np.bincount(context, minlength=len(ids))])
     seen = np.flatnonzero(figures.any(axis=0))
-    out += [_message(COUNTS, home, part, ids[seen[at]], figures[:, seen[at]]) for home, at in _by_home(ids[seen], parts)]
+    out += [_message(COUNTS, home, part, ids[seen[at]], figures[:, seen[at]]) for home, at in _by_home(ids[seen], homes)]
     more = n > 1
     used, place = np.unique(np.concatenate([context[more], word[more]]), return_inverse=True)
     if len(used):
         out.append(_message(SEATS, part, part, ids[used], [*np.split(place, 2), n[more]]))
-        out += [_message(ASKED, home, part, ids[used[at]], np.zeros((2, len(at)))) for home, at in _by_home(ids[used], parts)]
+        out += [_message(ASKED, home, part, ids[used[at]], np.zeros((2, len(at)))) for home, at in _by_home(ids[used], homes)]
     out[0] = (*out[0][:3], len(n), int((n == 1).sum()), int((n == 2).sum()), *out[0][6:])
     return _frame(out)
 
@@ -195,11 +196,11 @@ def answer(known: pd.DataFrame, asked: pd.DataFrame, sweeps: list[int]) -> pd.Da
     return _frame(out)
 
 
-def _figures(ids: np.ndarray, answers: pd.DataFrame, parts: int, n: int) -> np.ndarray:
+def _figures(ids: np.ndarray, answers: pd.DataFrame, homes: int, n: int) -> np.ndarray:
     """What the homes answered, in the order of ``ids``."""
     sent = {r.source: r for r in answers[answers["kind"] == ASKED].itertuples(index=False)}
     out = np.zeros((n, len(ids)), np.int64)
-    for home, at in _by_home(ids, parts):
+    for home, at in _by_home(ids, homes):
         out[:, at] = _columns(sent[home], n)
     return out
 
@@ -208,18 +209,18 @@ def _keys(ids: np.ndarray, context: np.ndarray, word: np.ndarray, sweep: int) ->
     return mix(mix(ids[context] + np.uint64(sweep)) + ids[word])
 
 
-def sit_down(state: pd.DataFrame, answers: pd.DataFrame, parts: int, sweep: int, discount: float, root_discount: float, root: int) -> pd.DataFrame:
+def sit_down(state: pd.DataFrame, answers: pd.DataFrame, homes: int, sweep: int, discount: float, root_discount: float, root: int) -> pd.DataFrame:
     """Seat the customers of one part's repeated pairs, and tell the homes of the tables beyond the first of each pair.
 
     A pair seen once always has one table.
     """
     row = next(state.itertuples(index=False))
     ids, (context, word, n) = _ids(row), _columns(row, 3)
-    _, customers, tables = _figures(ids, answers, parts, 3)
+    _, customers, tables = _figures(ids, answers, homes, 3)
     chance = (STRENGTH + discount * tables[context]) * (customers[word] - root_discount) / (STRENGTH + root)
     more = seat(n, chance, discount, _keys(ids, context, word, sweep)) - 1
     more = np.stack([np.bincount(word, more, len(ids)), np.bincount(context, more, len(ids))])
-    return _frame([_message(ASKED, home, row.place, ids[at], more[:, at], more[0, at].sum(), sweep) for home, at in _by_home(ids, parts)])
+    return _frame([_message(ASKED, home, row.place, ids[at], more[:, at], more[0, at].sum(), sweep) for home, at in _by_home(ids, homes)])
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -243,8 +244,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     counts = written_table(texts.mapInArrow(frequent_words, "word long, n long, total long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "frequent-words")
     total = counts.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // PART_WORDS + 1)
-    # Contexts with more than a quarter of a part's words: at most 1 / HEAVY_SHARE in any group of texts, and 4 * parts in all.
+    parts, homes = total // PART_WORDS + 1, total // HOME_WORDS + 1
+    # Contexts with more than a quarter of a part's words: fewer than 1 / HEAVY_SHARE.
     spread = counts.filter(F.col("n") * 4 * parts > total).filter(F.col("n") > total * HEAVY_SHARE).select("word", "n").toPandas()
     heavy = spread["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(heavy)
@@ -265,28 +266,28 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words, _, _ in _blocks(batches):
             ids = np.unique(words)
-            yield _batch([_message(ASKED, home, block, ids[at], []) for home, at in _by_home(ids, parts)])
+            yield _batch([_message(ASKED, home, block, ids[at], []) for home, at in _by_home(ids, homes)])
 
     def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words, text, about in _blocks(batches):
             ids, word = np.unique(words, return_inverse=True)
             yield _batch([_message(SEATS, block, 0, ids, [word]), _message(COUNTS, block, 0, None, [*about, np.bincount(text)])])
 
-    counted = written_table(texts.mapInArrow(ask_pairs, MESSAGE).groupBy("place").applyInPandas(partial(count_pairs, parts=parts), MESSAGE), "pair-counts")
-    homes = written_table(counted.filter(F.col("kind") == COUNTS).groupBy("place").applyInPandas(add_counts, MESSAGE), "word-counts")
+    counted = written_table(texts.mapInArrow(ask_pairs, MESSAGE).groupBy("place").applyInPandas(partial(count_pairs, homes=homes), MESSAGE), "pair-counts")
+    figures = written_table(counted.filter(F.col("kind") == COUNTS).groupBy("place").applyInPandas(add_counts, MESSAGE), "word-counts")
     sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "once", "twice", "source")]
     pairs, once, twice, _ = counted.filter(F.col("kind") == ANSWER).agg(*sums).first()
     discount = _discount(once, twice)
-    trained, once, twice, distinct = homes.agg(*sums).first()
+    trained, once, twice, distinct = figures.agg(*sums).first()
     root_discount = _discount(once, twice)
 
     states, told = counted.filter(F.col("kind") == SEATS), counted.filter(F.col("kind") == ASKED)
     kept, roots = [], []
     for sweep in range(1, SWEEPS + 1):
         root = pairs + (told.agg(sums[0]).first()[0] if sweep > 1 else 0)
-        answers = homes.unionAll(told).groupBy("place").cogroup(told.groupBy("place")).applyInPandas(partial(answer, sweeps=[sweep - 1]), MESSAGE)
+        answers = figures.unionAll(told).groupBy("place").cogroup(told.groupBy("place")).applyInPandas(partial(answer, sweeps=[sweep - 1]), MESSAGE)
         told = written_table(states.groupBy("place").cogroup(answers.groupBy("place")).applyInPandas(
-            partial(sit_down, parts=parts, sweep=sweep, discount=discount, root_discount=root_discount, root=root), MESSAGE), "seating")
+            partial(sit_down, homes=homes, sweep=sweep, discount=discount, root_discount=root_discount, root=root), MESSAGE), "seating")
         if sweep > SWEEPS - KEPT:
             kept.append(told)
             roots.append(pairs + told.agg(sums[0]).first()[0])
@@ -300,10 +301,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         if [len(s) for s in seen] != np.unique(part, return_counts=True)[1].tolist():
             raise ValueError("the texts changed their order between two reads; write them to a table first")
         n = np.concatenate(seen)
-        count, *figures = _figures(ids, answers, parts, 1 + 2 * KEPT)
+        count, *kept_figures = _figures(ids, answers, homes, 1 + 2 * KEPT)
         chance = np.zeros(len(n))
         for k, root in enumerate(roots):
-            customers, tables = figures[2 * k], figures[2 * k + 1]
+            customers, tables = kept_figures[2 * k], kept_figures[2 * k + 1]
             parent = np.where(count > 0, customers - root_discount, STRENGTH + root_discount * distinct)[follower] / (STRENGTH + root)
             back = STRENGTH + discount * tables[context]
             own = n - discount * seat(n, back * parent, discount, _keys(ids, context, follower, SWEEPS + 1 + k))
@@ -315,7 +316,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         return pd.DataFrame({"doc_id": ids, "held_out": held > 0, "n_tokens": size, "n_known": np.bincount(text, count[word] > 0).astype(np.int64),
                              "train_tokens": trained, "base_score": np.bincount(text, base[word]), "score": np.bincount(text, np.log10(chance)[place])})
 
-    known = homes
+    known = figures
     for told in kept:
         known = known.unionAll(told)
     answers = known.groupBy("place").cogroup(texts.mapInArrow(ask_words, MESSAGE).groupBy("place")).applyInPandas(

@@ -10,9 +10,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import perplexity
 from ledgerloom.llm.perplexity import score_texts
 
 
+@pytest.fixture(autouse=True)
+def many_parts(monkeypatch):
+    """Small tables, too, are dealt over several parts and homes."""
+    monkeypatch.setattr(perplexity, "PART_WORDS", 300)
+    monkeypatch.setattr(perplexity, "HOME_WORDS", 500)
+
+
 def test_scores(spark):
     # Made-up texts in which each word favours a few followers, with new words now and then.
     rng = random.Random(5)
@@ -42,6 +50,7 @@ def test_scores(spark):
 
 
 def test_rare_contexts_count(spark):
+    perplexity.PART_WORDS, perplexity.HOME_WORDS = 10_000, 20_000
     # Made-up texts of 2000 words, each with one fixed follower.
     rng = random.Random(6)
     rows = []
