@@ -73,5 +73,20 @@ def test_similar_sets_share_a_key():
             assert len(np.intersect1d(sketch_keys(a, 85, 100), sketch_keys(b, 85, 100)))
 
 
+def test_crowded_group_is_split(spark, monkeypatch):
+    """Sets that only a common phrase holds together are not compared with each other; similar ones still link."""
+    monkeypatch.setattr(matching, "TILE", 50)
+    rng = np.random.default_rng(8)
+    phrase = rng.integers(0, 2**64 - 1, 40, dtype=np.uint64)
+    sets = [np.concatenate((phrase, rng.integers(0, 2**64 - 1, 60, dtype=np.uint64))) for _ in range(300)]
+    sets += [np.append(s[1:], np.uint64(i)) for i, s in enumerate(sets[:20])]
+    rows = [(i, 0, bytearray(np.sort(s).tobytes())) for i, s in enumerate(sets)]
+    df = spark.createDataFrame(rows, "id long, group long, members binary").repartition(3)
+    split = matching.split_by_rare_members(df, 80, 100)
+    assert sorted(r["count"] for r in split.groupBy("group").count().collect()) == [2] * 20
+    links = matching.similar_links(df, 80, 100).collect()
+    assert sorted(tuple(sorted(link)) for link in links) == [(i, 300 + i) for i in range(20)]
+
+
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).collect() == []
