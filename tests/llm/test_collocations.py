@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm import collocations as mining
@@ -58,3 +59,15 @@ def test_equals_counting_every_phrase(spark, monkeypatch, top, least, longest, s
 def test_tables_without_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
     assert collocations(spark.createDataFrame([("en", "too few words")], "lang string, text string")).collect() == []
+
+
+def test_phrases_are_written_in_parts_of_limited_size():
+    """Made-up words; building all phrases of a text at once took many times the text's own memory."""
+    data = " ".join(["one", "x" * 500, *[f"w{i}" for i in range(400)]]).encode()
+    words = mining.Words(np.frombuffer(data, np.uint8), np.array([0, len(data)]), "en")
+    first = np.concatenate([np.arange(402 - k + 1) for k in (2, 3)])
+    width = np.repeat([2, 3], [401, 400])
+    parts = [words.phrases(first[p], width[p]).to_pylist() for p in words.parts(first, width, 300)]
+    plain = data.decode().split(" ")
+    assert sum(parts, []) == [" ".join(plain[i:i + k]) for i, k in zip(first.tolist(), width.tolist())]
+    assert len(parts) > 20 and all(len(p) == 1 or sum(map(len, p[1:])) <= 300 for p in parts)
