@@ -10,6 +10,7 @@ import pytest
 
 from ledgerloom.llm import matching
 from ledgerloom.llm.document_join import join_similar, sketch_keys
+from ledgerloom.operators.graph import connected_components
 
 
 def _grams(text, width):
@@ -90,3 +91,18 @@ def test_crowded_group_is_split(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_many_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made-up sets: 400 near copies of one set and a pair apart from them, in one group of eight blocks."""
+    monkeypatch.setattr(matching, "TILE", 50)
+    rng = np.random.default_rng(5)
+    base, other = (rng.integers(1, 2**63, 100, dtype=np.uint64) for _ in range(2))
+    near = lambda members, i: np.sort(np.append(members, np.uint64(i + 1))).tobytes()
+    rows = [(i, 0, near(base, i)) for i in range(400)] + [(i, 0, near(other, i)) for i in (400, 401)]
+    sent, compared = [], matching._compared
+    monkeypatch.setattr(matching, "_compared", lambda tiles, *args: sent.append(tiles.count()) or compared(tiles, *args))
+    links = matching.similar_links(spark.createDataFrame(rows, "id long, group long, members binary"), 80, 100)
+    component = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert component == {i: 0 if i < 400 else 400 for i in range(402)}
+    assert sum(sent) <= 3 * len(rows)  # all pairs of blocks would take nine copies of each set
