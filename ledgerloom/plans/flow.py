@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import cdc, quality
+from ledgerloom.operators.joins import dealt_by_key
 from ledgerloom.plans import bank, runs, streams
 from ledgerloom.plans.layers import (CUSTOMER_HISTORY_COLUMNS, GOLD_JOIN_COLUMNS, LANDING_FOLDERS,
                                      SUMMARY_COLUMNS, TXN_HISTORY_COLUMNS, WrittenFlow, customer_summary)
@@ -103,7 +104,8 @@ def run_full(spark: SparkSession, customer_feed: DataFrame, txn_feed: DataFrame,
            t.customer_scd1)
     _write(cdc.history(silver_c, ["customer_id"], "file_modified_at", ["file_name", "line_no"],
                        bank.CUSTOMER_VALUE_COLUMNS).select(*CUSTOMER_HISTORY_COLUMNS), t.customer_scd2)
-    _write(cdc.history(read(t.txn_silver), ["txn_id"], "file_modified_at", ["file_name", "line_no"],
+    silver_t = read(t.txn_silver)
+    _write(cdc.history(dealt_by_key(silver_t, "txn_id", silver_t), ["txn_id"], "file_modified_at", ["file_name", "line_no"],
                        bank.TXN_VALUE_COLUMNS).select(*TXN_HISTORY_COLUMNS), t.txn_scd2)
 
     refresh_gold(spark, read(t.customer_scd1).select(*bank.CUSTOMER_DIM_COLUMNS),

@@ -4,10 +4,13 @@ and rule filters pushed into the Parquet scan."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
+from ledgerloom.operators import joins
 from ledgerloom.plans import activity, audits, dashboard, landing, layers, timelines
+from ledgerloom.plans.layers import BankFlow
 
 MODULES = [timelines, layers, dashboard, activity, audits, landing]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -48,3 +51,14 @@ def test_audit_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(audit_jobs.late_transactions(spark, small_dir))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schema and "balance" not in schema[0] and "txn_date" in schema[0]
+
+
+@pytest.mark.parametrize("key, build", [
+    ("txn_id", lambda spark, path: BankFlow(spark, path).transactions_scd2)])
+
+def test_tasks_follow_the_number_of_rows(spark, small_dir, monkeypatch, key, build):
+    """Rows sorted by key are dealt over a number of tasks that their compressed size does not lower."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    rows = BankFlow(spark, small_dir).txn_feed.count()
+    plan = _plan(build(spark, small_dir))
+    assert re.search(rf"hashpartitioning\({key}#\d+L?, {-(-rows // 100)}\), REPARTITION_BY_NUM", plan)
