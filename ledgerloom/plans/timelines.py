@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, money
 from ledgerloom.operators import cdc, facets, ranking
+from ledgerloom.operators.joins import dealt_by_key
 from ledgerloom.plans import bank, dashboard
 from ledgerloom.plans.layers import BankFlow, flow_for
 from ledgerloom.session import fresh_work_dir
@@ -87,7 +88,9 @@ def monthly_average_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     last_day = dates.date_lit(bank.AS_OF)
     statements = counting_statements(read_table(spark, data_dir, "account_statements"))
-    days = account_days(statements, flow_for(spark, data_dir).transactions_current).filter(F.col("day") <= last_day)
+    flow = flow_for(spark, data_dir)
+    days = account_days(statements, flow.transactions_current).filter(F.col("day") <= last_day)
+    days = dealt_by_key(days, "account_id", flow.txn_feed)
     by_day = Window.partitionBy("account_id").orderBy("day")
     days = days.withColumn("total", F.sum("amount").over(by_day))
     level = F.last(F.col("balance") - F.col("total"), ignorenulls=True).over(by_day) + F.col("total")
