@@ -149,7 +149,8 @@ def summary_changes(flow: BankFlow) -> DataFrame:
     attributes = [*dashboard.FILTER_DIMENSIONS, "customer_age"]
     versions = (flow.customer_history.groupBy("customer_id", _month_of(cdc.START).alias("month_start"))
                     .agg(F.max_by(F.struct(*attributes), cdc.START).alias("customer")))
-    months = (versions.unionByName(moved, allowMissingColumns=True).groupBy("customer_id", "month_start")
+    changes = dealt_by_key(versions.unionByName(moved, allowMissingColumns=True), "customer_id", flow.txn_feed)
+    months = (changes.groupBy("customer_id", "month_start")
                       .agg(F.first("customer", ignorenulls=True).alias("customer"), *[F.sum(c).alias(c) for c in ("credit", "debit", "txns")]))
     by_month = Window.partitionBy("customer_id").orderBy("month_start")
     states = months.select(

@@ -55,7 +55,8 @@ def test_audit_scan_reads_only_needed_columns(spark, small_dir):
 
 @pytest.mark.parametrize("key, build", [
     ("txn_id", lambda spark, path: BankFlow(spark, path).transactions_scd2),
-    ("account_id", timelines.monthly_average_balances)])
+    ("account_id", timelines.monthly_average_balances),
+    ("customer_id", lambda spark, path: timelines.summary_changes(BankFlow(spark, path)))])
 def test_tasks_follow_the_number_of_rows(spark, small_dir, monkeypatch, key, build):
     """Rows sorted by key are dealt over a number of tasks that their compressed size does not lower."""
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
