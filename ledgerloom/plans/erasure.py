@@ -3,7 +3,7 @@
 Tables are written anew without the customers' rows, to a new root; the old root is to be dropped once
 readers have moved over. A transaction that was also delivered for another customer keeps that part of
 its history, so such transactions, and the gold rows of the customers they belong to, are built again.
-All other rows are carried over as they are.
+They are few, so all other rows are carried over as they are, without being moved between tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import storage
 
 
+def shared_transactions(kept: DataFrame, lines: DataFrame, erased: DataFrame) -> DataFrame:
+    """Transactions in ``lines`` that were delivered for an erased customer and still have a line in ``kept``."""
+    gone = lines.join(erased, "customer_id", "left_semi").select("txn_id")
+    return kept.select("txn_id").join(gone, "txn_id", "left_semi").distinct()
+
+
 def erase_customers(spark: SparkSession, root: str, customers: DataFrame, target: str) -> WrittenFlow:
     """Write the flow at ``root`` to ``target`` as if the customers in ``customer_id`` had never been delivered.
 
@@ -30,7 +36,7 @@ def erase_customers(spark: SparkSession, root: str, customers: DataFrame, target
 
     def write(df: DataFrame, name: str) -> DataFrame:
         path = storage.join_path(target, name)
-        df.write.parquet(path)
+        storage.write_table(df, path, mode="error")
         return spark.read.schema(df.schema).parquet(path)
 
     def without(df: DataFrame) -> DataFrame:
@@ -44,10 +50,10 @@ def erase_customers(spark: SparkSession, root: str, customers: DataFrame, target
     kept = write(without(old.customers_scd1), "customer_scd1")
 
     silver = write(without(old.silver_transactions), "txn_silver")
-    cut = written_table(old.silver_transactions.join(erased, "customer_id", "left_semi").select("txn_id").distinct(), "cut-transactions")
+    cut = written_table(shared_transactions(silver, old.silver_transactions, erased), "cut-transactions")
     rebuilt = written_table(cdc.history(silver.join(cut, "txn_id", "left_semi"), ["txn_id"], "file_modified_at", ["file_name", "line_no"],
                                         bank.TXN_VALUE_COLUMNS).select(*TXN_HISTORY_COLUMNS), "rebuilt-transactions")
-    write(old.transactions_scd2.join(cut, "txn_id", "left_anti").select(*TXN_HISTORY_COLUMNS).unionByName(rebuilt), "txn_scd2")
+    write(without(old.transactions_scd2).join(cut, "txn_id", "left_anti").select(*TXN_HISTORY_COLUMNS).unionByName(rebuilt), "txn_scd2")
 
     before = old.gold_customer_transactions
     joined = spread_join(cdc.current(rebuilt), kept, "customer_id", "txn_id").select(*GOLD_JOIN_COLUMNS)

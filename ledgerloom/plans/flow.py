@@ -66,10 +66,6 @@ class FlowTables:
             setattr(self, name, storage.join_path(root, name))
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def run_full(spark: SparkSession, customer_feed: DataFrame, txn_feed: DataFrame, root: str,
              as_of: dt.date = bank.AS_OF) -> FlowTables:
     """Take every landed row through all layers in one pass, writing each layer under ``root``."""
@@ -80,33 +76,34 @@ def run_full(spark: SparkSession, customer_feed: DataFrame, txn_feed: DataFrame,
     quality.check_fail_rules(bank.clean_customers(customers), bank.CUSTOMER_RULES, "customer feed")
     quality.check_fail_rules(bank.clean_transactions(txns), bank.TXN_RULES, "transaction feed")
 
-    _write(customers, t.customer_landing)
-    _write(txns, t.txn_landing)
+    storage.write_table(customers, t.customer_landing)
+    storage.write_table(txns, t.txn_landing)
     read = spark.read.parquet
 
-    _write(_evaluate(bank.clean_customers(read(t.customer_landing)), bank.CUSTOMER_RULES),
-           t.customer_evaluated)
-    _write(_evaluate(bank.clean_transactions(read(t.txn_landing)), bank.TXN_RULES), t.txn_evaluated)
+    storage.write_table(_evaluate(bank.clean_customers(read(t.customer_landing)), bank.CUSTOMER_RULES),
+                        t.customer_evaluated)
+    storage.write_table(_evaluate(bank.clean_transactions(read(t.txn_landing)), bank.TXN_RULES), t.txn_evaluated)
     for evaluated, bronze_path, quarantine_path in (
             (t.customer_evaluated, t.customer_bronze, t.customer_quarantine),
             (t.txn_evaluated, t.txn_bronze, t.txn_quarantine)):
         bronze, quarantine = _split(read(evaluated))
-        _write(bronze, bronze_path)
-        _write(quarantine, quarantine_path)
+        storage.write_table(bronze, bronze_path)
+        storage.write_table(quarantine, quarantine_path)
 
-    _write(bank.enrich_customers(read(t.customer_bronze), as_of), t.customer_silver)
-    _write(bank.enrich_transactions(read(t.txn_bronze)), t.txn_silver)
+    storage.write_table(bank.enrich_customers(read(t.customer_bronze), as_of), t.customer_silver)
+    storage.write_table(bank.enrich_transactions(read(t.txn_bronze)), t.txn_silver)
 
     silver_c = read(t.customer_silver)
     seq = {f"__seq{i}": F.col(c) for i, c in enumerate(bank.SEQUENCE)}
-    _write(cdc.latest_per_key(silver_c, ["customer_id"], bank.SEQUENCE)
-              .select(*bank.CUSTOMER_DIM_COLUMNS, *[v.alias(k) for k, v in seq.items()]),
-           t.customer_scd1)
-    _write(cdc.history(silver_c, ["customer_id"], "file_modified_at", ["file_name", "line_no"],
-                       bank.CUSTOMER_VALUE_COLUMNS).select(*CUSTOMER_HISTORY_COLUMNS), t.customer_scd2)
+    storage.write_table(cdc.latest_per_key(silver_c, ["customer_id"], bank.SEQUENCE)
+                           .select(*bank.CUSTOMER_DIM_COLUMNS, *[v.alias(k) for k, v in seq.items()]),
+                        t.customer_scd1)
+    storage.write_table(cdc.history(silver_c, ["customer_id"], "file_modified_at", ["file_name", "line_no"],
+                                    bank.CUSTOMER_VALUE_COLUMNS).select(*CUSTOMER_HISTORY_COLUMNS), t.customer_scd2)
     silver_t = read(t.txn_silver)
-    _write(cdc.history(dealt_by_key(silver_t, "txn_id", silver_t), ["txn_id"], "file_modified_at", ["file_name", "line_no"],
-                       bank.TXN_VALUE_COLUMNS).select(*TXN_HISTORY_COLUMNS), t.txn_scd2)
+    storage.write_table(cdc.history(dealt_by_key(silver_t, "txn_id", silver_t), ["txn_id"], "file_modified_at", ["file_name", "line_no"],
+                                    bank.TXN_BOOKED_COLUMNS)
+                           .withColumns(bank.derived_of_transactions()).select(*TXN_HISTORY_COLUMNS), t.txn_scd2)
 
     refresh_gold(spark, read(t.customer_scd1).select(*bank.CUSTOMER_DIM_COLUMNS),
                  read(t.txn_scd2), t)
@@ -117,10 +114,11 @@ def run_full(spark: SparkSession, customer_feed: DataFrame, txn_feed: DataFrame,
 def refresh_gold(spark: SparkSession, customers: DataFrame, txn_history: DataFrame,
                  t: FlowTables) -> None:
     """Rebuild both gold tables from the dimension tables, replacing the previous ones."""
-    current = cdc.current(txn_history).select(*TXN_HISTORY_COLUMNS)
-    _write(customers.join(current, "customer_id", "inner").select(*GOLD_JOIN_COLUMNS), t.gold_join)
+    current = cdc.current(txn_history).drop(*bank.TXN_DERIVED)
+    storage.write_table(customers.join(current, "customer_id", "inner")
+                                 .withColumns(bank.derived_of_transactions()).select(*GOLD_JOIN_COLUMNS), t.gold_join)
     # The written join holds every current transaction of these customers, so the history is built once.
-    _write(customer_summary(customers, spark.read.parquet(t.gold_join)), t.gold_summary)
+    storage.write_table(customer_summary(customers, spark.read.parquet(t.gold_join)), t.gold_summary)
 
 
 def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -142,7 +140,7 @@ def record_audits(spark: SparkSession, t: FlowTables, tables: dict[str, DataFram
     read = spark.read.parquet
     metrics = (quality.rule_metrics(read(t.customer_evaluated), bank.CUSTOMER_RULES, "customers")
                .unionByName(quality.rule_metrics(read(t.txn_evaluated), bank.TXN_RULES, "transactions")))
-    _write(metrics, t.expectations)
+    storage.write_table(metrics, t.expectations)
     tables = tables or {}
 
     def counted(name: str, **counts) -> DataFrame:
@@ -158,7 +156,7 @@ def record_audits(spark: SparkSession, t: FlowTables, tables: dict[str, DataFram
                  "customer_scd1", "txn_landing", "txn_bronze", "txn_quarantine", "txn_silver",
                  "gold_join", "gold_summary"):
         counts = counts.unionByName(counted(name, **{name: rows}))
-    _write(counts, t.row_counts)
+    storage.write_table(counts, t.row_counts)
 
 
 # Incremental runs --------------------------------------------------------------------------
@@ -240,8 +238,8 @@ def run_incremental(spark: SparkSession, customer_landing: str, txn_landing: str
     run_available(read_table_stream(spark, txn_landing, x_schema, max_files), x_sink,
                   storage.join_path(root, "_checkpoints", "transactions"))
     landing = {"customer_landing": customer_landing, "txn_landing": txn_landing}
-    _write(spark.createDataFrame(list(landing.items()), "dataset string, path string"),
-           storage.join_path(root, LANDING_FOLDERS))
+    storage.write_table(spark.createDataFrame(list(landing.items()), "dataset string, path string"),
+                        storage.join_path(root, LANDING_FOLDERS))
     if not (storage.exists(spark, customers.scd1.path) and storage.exists(spark, txns.history.path)):
         return t
     dimensions = {"customer_scd1": customers.scd1.read(spark), "txn_scd2": txns.history.read(spark)}

@@ -41,3 +41,11 @@ def test_tables_equal_a_flow_without_the_customers(spark, small_dir, tmp_path):
     assert [name for name in LAYERS if _differs(getattr(after, name), getattr(expected, name))] == []
     again = erasure.erase_customers(spark, roots[1], gone, roots[2])
     assert [name for name in LAYERS if _differs(getattr(again, name), getattr(WrittenFlow(spark, roots[1]), name))] == []
+
+
+def test_only_shared_transactions_are_built_again(spark):
+    """Transaction 1 was delivered for customer 7 alone, 2 for 7 and 8, 3 for 8 alone."""
+    lines = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (2, 8), (2, 8), (3, 8)], "txn_id long, customer_id long")
+    erased = spark.createDataFrame([(7,)], "customer_id long")
+    kept = lines.filter("customer_id <> 7")
+    assert [r.txn_id for r in erasure.shared_transactions(kept, lines, erased).collect()] == [2]
