@@ -39,7 +39,7 @@ def replay_quarantine(spark: SparkSession, root: str, target: str) -> DataFrame:
     old = WrittenFlow(spark, root)
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(storage.join_path(target, name))
+        storage.write_table(df, storage.join_path(target, name), mode="error")
         return spark.read.parquet(storage.join_path(target, name))
 
     repaired = write(repaired_lines(old.quarantine_customers), "customer_repaired")
@@ -57,7 +57,7 @@ def replay_quarantine(spark: SparkSession, root: str, target: str) -> DataFrame:
     history = cdc.history(rows, ["customer_id"], "file_modified_at", ["file_name", "line_no"], bank.CUSTOMER_VALUE_COLUMNS)
     write(with_rebuilt(old.customer_history, history.select(*CUSTOMER_HISTORY_COLUMNS)), "customer_scd2")
 
-    txns = old.transactions_current
+    txns = old.transactions_current.join(touched, "customer_id", "left_semi")
     joined = spread_join(txns, customers, "customer_id", "txn_id").select(*GOLD_JOIN_COLUMNS)
     write(with_rebuilt(old.gold_customer_transactions, joined), "gold_join")
     summary = write(with_rebuilt(old.gold_customer_summary, customer_summary(customers, txns)), "gold_summary")

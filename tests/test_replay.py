@@ -30,3 +30,14 @@ def test_second_replay_changes_nothing(spark, small_dir, tmp_path):
     before = layers.gold_customer_summary(spark, roots[0]).select("customer_id")
     assert before.exceptAll(layers.gold_customer_summary(spark, roots[1]).select("customer_id")).isEmpty()
     assert dashboard.dashboard_kpis(spark, roots[1]).first().total_customers >= before.count()
+
+
+def test_only_customers_with_a_repaired_line_are_summed_up(spark, small_dir, tmp_path, monkeypatch):
+    feeds = BankFlow(spark, small_dir)
+    roots = [str(tmp_path / name) for name in ("flow", "replayed")]
+    flow.run_full(spark, feeds.customer_feed, feeds.txn_feed, roots[0])
+    summed = []
+    monkeypatch.setattr(replay, "customer_summary", lambda customers, txns: summed.append(txns) or layers.customer_summary(customers, txns))
+    replay.replay_quarantine(spark, *roots)
+    repaired = spark.read.parquet(f"{roots[1]}/customer_repaired")
+    assert not summed[0].isEmpty() and summed[0].join(repaired, "customer_id", "left_anti").isEmpty()
