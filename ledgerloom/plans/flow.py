@@ -10,8 +10,8 @@ Incremental runs (``run_incremental``): the landing folders are read as streams
 checkpoint per stream, so each run reads only files not yet processed. Every micro-batch is
 checked against the fail rules before anything of it is written, then appended to bronze,
 quarantine and silver (as a partition named after the micro-batch, so a replay overwrites
-rather than duplicates) and merged into the dimension tables. Gold tables are refreshed after
-each run.
+rather than duplicates) and merged into the dimension tables. After each run the customer table
+and the transaction history are built and written once; gold tables, row counts and the run report are refreshed from it.
 """
 
 from __future__ import annotations
@@ -242,11 +242,16 @@ def run_incremental(spark: SparkSession, customer_landing: str, txn_landing: str
                         storage.join_path(root, LANDING_FOLDERS))
     if not (storage.exists(spark, customers.scd1.path) and storage.exists(spark, txns.history.path)):
         return t
-    dimensions = {"customer_scd1": customers.scd1.read(spark), "txn_scd2": txns.history.read(spark)}
+    history = runs.with_changes(txns.history.read(spark, bank.TXN_BOOKED_COLUMNS), "txn_id", bank.TXN_BOOKED_COLUMNS)
+    storage.write_table(history.withColumns(bank.derived_of_transactions()).select(*TXN_HISTORY_COLUMNS, runs.CHANGE), t.txn_scd2)
+    storage.write_table(customers.scd1.read(spark), t.customer_scd1)
+    written = spark.read.parquet(t.txn_scd2)
+    dimensions = {"customer_scd1": spark.read.parquet(t.customer_scd1), "txn_scd2": written.drop(runs.CHANGE)}
     refresh_gold(spark, dimensions["customer_scd1"].select(*bank.CUSTOMER_DIM_COLUMNS),
                  dimensions["txn_scd2"], t)
     record_audits(spark, t, dimensions | {n: spark.read.parquet(p) for n, p in landing.items()})
-    runs.record_runs(WrittenFlow(spark, root, as_of), storage.join_path(root, RUN_REPORT))
+    runs.record_runs(WrittenFlow(spark, root, as_of), storage.join_path(root, RUN_REPORT),
+                     {"transactions": runs.counted_changes(written)})
     return t
 
 
@@ -283,6 +288,6 @@ def bank_incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             arrived = feed if low is None else feed.filter(arrival > low)
             arrived = arrived if high is None else arrived.filter(arrival <= high)
             folders.append(storage.join_path(work, "landing", name))
-            arrived.repartitionByRange("file_modified_at", "file_name").write.mode("append").parquet(folders[-1])
+            storage.write_table(arrived, folders[-1], mode="append")
         t = run_incremental(spark, *folders, storage.join_path(work, "tables"), max_files=streams.FILES_PER_BATCH)
     return gold_summary_of(spark, t)

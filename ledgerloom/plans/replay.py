@@ -62,7 +62,7 @@ def replay_quarantine(spark: SparkSession, root: str, target: str) -> DataFrame:
     write(with_rebuilt(old.gold_customer_transactions, joined), "gold_join")
     summary = write(with_rebuilt(old.gold_customer_summary, customer_summary(customers, txns)), "gold_summary")
     folders = [(name, old.folder(name)) for name in UNCHANGED if storage.exists(spark, old.folder(name))]
-    if "txn_scd2" not in dict(folders):  # incremental runs keep changes only
+    if "txn_scd2" not in dict(folders):  # a root may keep changes only
         write(old.transactions_scd2, "txn_scd2")
     write(spark.createDataFrame(folders, "dataset string, path string"), LANDING_FOLDERS)
 

@@ -56,6 +56,10 @@ def test_incremental_runs_equal_one_pass(spark, small_dir):
     assert counts["txn_current"] == feeds.transactions_current.count()
     assert spark.read.parquet(t.expectations).count() == 24
 
+    # The history is written once a run, for the gold tables and reports to read.
+    written = spark.read.parquet(t.txn_scd2).select(*layers.TXN_HISTORY_COLUMNS)
+    _assert_same(written, feeds.transactions_scd2)
+
     # The runs reported each month once, also the one in which the first run ended.
     report = spark.read.parquet(os.path.join(root, flow.RUN_REPORT))
     _assert_same(report, runs.run_report(feeds).select(*report.columns))
